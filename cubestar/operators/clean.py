@@ -65,7 +65,8 @@ def stored_measure(m, source: Column) -> Column:
 def overflows(m, raw: Column) -> Column:
     """True when a number, rounded half up to 2 places, needs more digits than its
     stored decimal type; false for null and for text that is not a number."""
-    limit = F.lit(10 ** (m.precision - 2)).cast("decimal(38,0)")
+    # A narrow literal type keeps the comparison at scale 2 (a wide one would round it away).
+    limit = F.lit(10 ** (m.precision - 2)).cast("decimal(20,0)")
     exact = parse_decimal(raw)
     is_number = trim_ws(raw).rlike(NUMBER_PATTERN)
     too_big = exact.isNull() | (F.abs(F.round(exact, 2)) >= limit)
