@@ -251,15 +251,21 @@ def unused_dimension_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return unused_members(s.fact_store, s.fact_lines, s.dims())
 
 
-def run_counts(meta_files: DataFrame, lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Rows a load submits per table (not rows changed), and the dimension total."""
-    members = current_members(meta_files)
+def run_counts(meta_files: DataFrame, lines: DataFrame, dims: dict[str, DataFrame],
+               members: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
+    """Rows a load submits per table (not rows changed), and the dimension total.
+
+    ``members`` (current metadata members) and ``verdicts`` (per-file checks)
+    may be passed in when the caller has them already.
+    """
+    members = members if members is not None else current_members(meta_files)
     per_dim = members.groupBy("dimension").agg(F.count(F.lit(1)).alias("rows"))
     names = members.sparkSession.createDataFrame([(t,) for t in DIM_TABLES], "table_name string")
     dim_rows = names.join(F.broadcast(per_dim), names.table_name == per_dim.dimension, "left").select(
         "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
-    verdicts = file_verdicts(lines, all_members(meta_files, dims))
-    fact_rows = valid_lines(lines, verdicts).agg(F.count(F.lit(1)).alias("rows")).select(
+    if verdicts is None:
+        verdicts = file_verdicts(lines, all_members(meta_files, dims))
+    fact_rows = verdicts.where(F.col("valid")).agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("rows")).select(
         F.lit("fact").alias("table_name"), F.col("rows").cast("long"))
     total = dim_rows.agg(F.sum("rows").alias("rows")).select(
         F.lit("dimensions_total").alias("table_name"), F.col("rows").cast("long"))
