@@ -22,6 +22,29 @@ def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
     return run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
+TRIMMED = "_t_"  # prefix of the trimmed copy of a raw column
+
+
+def with_trimmed(lines: DataFrame, columns: tuple[str, ...] = tuple(d.section for d in DIMENSIONS)
+                 + tuple(m.raw for m in MEASURES)) -> DataFrame:
+    """Add a trimmed copy ``_t_<name>`` of each raw column, computed once.
+
+    Later checks refer to these columns instead of repeating the trim, which
+    keeps the generated code small.
+    """
+    return lines.select("*", *[trim_ws(F.col(c)).alias(TRIMMED + c) for c in columns])
+
+
+def number_of(trimmed: Column) -> Column:
+    """The double an already trimmed text spells, or null."""
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
+def exact_of(trimmed: Column) -> Column:
+    """The exact decimal an already trimmed text spells (18 fractional digits), or null."""
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("decimal(38,18)"))
+
+
 def trimmed_keys(lines: DataFrame) -> list[Column]:
     """The six raw key columns, trimmed, under their stored names."""
     return [trim_ws(F.col(d.section)).alias(d.fact_key) for d in DIMENSIONS]
@@ -42,12 +65,14 @@ def clean_fact_lines(lines: DataFrame, run_ts: dt.datetime | None = None,
     through (for example the delivery order).
     """
     ts = run_timestamp(run_ts)
-    cols = [F.col("line_id"), fact_id_of_raw().alias("fact_id")]
-    cols += trimmed_keys(lines)
-    cols += [parse_number(F.col(m.raw)).alias(m.name) for m in MEASURES]
+    t = with_trimmed(lines)
+    keys = [F.col(TRIMMED + d.section) for d in DIMENSIONS]
+    cols = [F.col("line_id"), surrogate_key(*keys).alias("fact_id")]
+    cols += [k.alias(d.fact_key) for k, d in zip(keys, DIMENSIONS)]
+    cols += [number_of(F.col(TRIMMED + m.raw)).alias(m.name) for m in MEASURES]
     cols.append(F.lit(ts).cast("timestamp").alias("ingested_at"))
     cols += [F.col(c) for c in keep]
-    return lines.select(*cols)
+    return t.select(*cols)
 
 
 def all_keys_present() -> Column:
@@ -62,15 +87,16 @@ def stored_measure(m, source: Column) -> Column:
     return F.round(source, 2).try_cast(m.decimal_type)
 
 
-def overflows(m, raw: Column) -> Column:
+def overflows(m, raw: Column, trimmed: Column | None = None) -> Column:
     """True when a number, rounded half up to 2 places, needs more digits than its
-    stored decimal type; false for null and for text that is not a number."""
+    stored decimal type; false for null and for text that is not a number.
+    ``trimmed`` is the already trimmed text, when the caller has it."""
+    t = trimmed if trimmed is not None else trim_ws(raw)
     # A narrow literal type keeps the comparison at scale 2 (a wide one would round it away).
     limit = F.lit(10 ** (m.precision - 2)).cast("decimal(20,0)")
-    exact = parse_decimal(raw)
-    is_number = trim_ws(raw).rlike(NUMBER_PATTERN)
+    exact = exact_of(t)
     too_big = exact.isNull() | (F.abs(F.round(exact, 2)) >= limit)
-    return F.coalesce(is_number & too_big, F.lit(False))
+    return F.coalesce(t.rlike(NUMBER_PATTERN) & too_big, F.lit(False))
 
 
 def key_too_long(key: Column) -> Column:

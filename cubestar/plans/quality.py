@@ -17,8 +17,8 @@ from pyspark.sql.types import StructField, StructType, StringType
 from cubestar.functions import sql
 from cubestar.functions.text import trim_ws
 from cubestar.functions.text import surrogate_key
-from cubestar.operators.clean import clean_fact_lines, key_too_long, overflows
-from cubestar.operators.joins import bounded_broadcast
+from cubestar.operators.clean import TRIMMED, clean_fact_lines, key_too_long, overflows, with_trimmed
+from cubestar.operators.joins import bounded_broadcast, fits_broadcast
 from cubestar.plans.dimensions import cleaned_members, current_members, stored_members
 from cubestar.session import run_folder
 from cubestar.sources.tables import Sources
@@ -28,37 +28,47 @@ from cubestar.spec import (
 
 
 def all_members(meta_files: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """(dimension, key) of every stored member and every current metadata member."""
+    """(dimension, key) of every stored member and every current metadata member.
+
+    The set is small (one row per member) and feeds six joins, so it is
+    computed once and checkpointed.
+    """
     stored = stored_members(dims).select("dimension", "key")
     batch = current_members(meta_files).select("dimension", "key")
-    return stored.unionByName(batch).distinct()
+    return stored.unionByName(batch).distinct().checkpoint(eager=True)
 
 
 def _known_flags(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``_known_<section>`` per key column: true when the trimmed key is a member."""
+    """Add ``_known_<section>`` per key column: true when the trimmed key is a member.
+
+    One size check covers all six member sets (each is a part of ``members``);
+    the fact side is never shuffled when they are broadcast.
+    """
+    small = fits_broadcast(members)
     out = lines
     for d in DIMENSIONS:
         keys = members.where(F.col("dimension") == d.table).select(
             F.col("key").alias(f"_k_{d.section}"), F.lit(True).alias(f"_known_{d.section}"))
-        out = out.join(bounded_broadcast(keys), trim_ws(F.col(d.section)) == F.col(f"_k_{d.section}"), "left")
+        keys = F.broadcast(keys) if small else keys
+        out = out.join(keys, F.col(TRIMMED + d.section) == F.col(f"_k_{d.section}"), "left")
         out = out.drop(f"_k_{d.section}")
     return out
 
 
 def line_problems(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Every line with flags null_key, unknown_key, long_key and overflow."""
-    flagged = _known_flags(lines, members)
+    flagged = _known_flags(with_trimmed(lines), members)
     null_key = F.lit(False)
     unknown = F.lit(False)
     long_key = F.lit(False)
     for d in DIMENSIONS:
-        k = trim_ws(F.col(d.section))
+        k = F.col(TRIMMED + d.section)
         null_key = null_key | k.isNull()
         unknown = unknown | (k.isNotNull() & F.col(f"_known_{d.section}").isNull())
         long_key = long_key | key_too_long(k)
     overflow = F.lit(False)
     for m in MEASURES:
-        overflow = overflow | overflows(m, F.col(m.raw))
+        overflow = overflow | overflows(m, F.col(m.raw), F.col(TRIMMED + m.raw))
     return flagged.select(*lines.columns, null_key.alias("null_key"), unknown.alias("unknown_key"),
                           long_key.alias("long_key"), overflow.alias("overflow"))
 
