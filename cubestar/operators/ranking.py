@@ -51,3 +51,43 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     out = ranked.join(F.broadcast(offsets), "_part")
     pos = (F.col("_offset") + F.col("_seq") - F.col("_first") + F.lit(1)).cast("int")
     return out.withColumn(name, pos).drop("_part", "_seq", "_first", "_offset")
+
+
+def sequence_within_groups(df: DataFrame, group: str, order: list[str], carry: Column,
+                           number: str = "seq_no", previous: str = "previous", last: str = "is_last",
+                           partitions: int | None = None) -> DataFrame:
+    """Number the rows of every group in ``order`` (which must break all ties), with the
+    ``carry`` value of the previous row of the group and a flag for the group's last row.
+
+    A window partitioned by the group would sort a group that holds a large share
+    of all rows in one task. Here the rows are range-partitioned on the group and
+    the order together, so such a group is split over many partitions. A small
+    summary per (partition, group) gives each piece its offset and the carry value
+    of the row just before it; the rest is local to each piece.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = (df.withColumn("_carry", carry)
+              .repartitionByRange(n, group, *order)
+              .sortWithinPartitions(group, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    pieces = rows.groupBy("_part", group).agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by("_carry", "_seq").alias("_last_carry"))
+    by_group = Window.partitionBy(group).orderBy("_part")
+    before = by_group.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(
+        "_part", group,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.lag("_last_carry").over(by_group).alias("_carry_before"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_total"))
+    local = Window.partitionBy("_part", group).orderBy("_seq")
+    rows = rows.withColumn("_local", F.row_number().over(local)).withColumn(
+        "_prev_local", F.lag("_carry").over(local))
+    out = rows.join(pieces, ["_part", group])
+    seq = (F.col("_offset") + F.col("_local")).cast("int")
+    prev = F.when(F.col("_local") == 1, F.col("_carry_before")).otherwise(F.col("_prev_local"))
+    return out.select(*df.columns, seq.alias(number), prev.alias(previous),
+                      (seq == F.col("_total")).alias(last))

@@ -85,3 +85,19 @@ def test_audit_sample_counts_and_values(spark, base_dir):
     # Same seed, same sample, whatever the partitioning.
     again = d.audit_sample(lines.repartition(3))
     assert sorted(rows_of_spark(again)) == sorted(rows_of_spark(sample))
+
+
+def test_version_history_splits_a_hot_cell(spark):
+    # Lines made up for the test: one cell delivered 3,000 times over 40 files, plus small cells,
+    # numbered with only four range partitions so the hot cell spans several of them.
+    from cubestar.operators.ranking import sequence_within_groups
+    df = spark.range(3300).selectExpr(
+        "id AS line_id", "CASE WHEN id < 3000 THEN 'hot' ELSE concat('c', id % 50) END AS fact_id",
+        "CAST(id % 40 AS string) AS file_name", "id AS line_no", "CAST(id % 7 AS int) AS v")
+    got = sequence_within_groups(df, "fact_id", ["file_name", "line_no"], F.col("v"), "n", "p", "last",
+                                 partitions=4)
+    from pyspark.sql import Window
+    w = Window.partitionBy("fact_id").orderBy("file_name", "line_no")
+    want = df.select("line_id", F.row_number().over(w).alias("n"), F.lag("v").over(w).alias("p"),
+                     F.lead("v").over(w).isNull().alias("last"))
+    assert sorted(got.select("line_id", "n", "p", "last").collect()) == sorted(want.collect())
