@@ -519,3 +519,33 @@ SELECT fact_id, CASE WHEN sd <> 0 THEN (y - m) / sd END AS z, n AS group_size
 FROM (SELECT *, avg(y) OVER g AS m, stddev_pop(y) OVER g AS sd, count(*) OVER g AS n
       FROM f WINDOW g AS (PARTITION BY travel_motive_key, travel_mode_key, period_key))
 """
+
+
+def interval_widths(fact: DataFrame, margins: DataFrame, modes: DataFrame, periods: DataFrame) -> DataFrame:
+    """Relative width of the 95% interval of yearly trips, (upper - lower) / value, per mode
+    and period title, over value cells with both bounds and a positive value."""
+    cells = margin_intervals(fact, margins).where(
+        F.col("lower").isNotNull() & F.col("upper").isNotNull() & (F.col("value") > 0))
+    w = cells.select("travel_mode_key", "period_key",
+                     ((F.col("upper") - F.col("lower")).cast("double") / F.col("value").cast("double")).alias("w"))
+    t = attach_title(w, modes, "travel_mode_key", "travel_mode")
+    t = attach_title(t, periods, "period_key", "year")
+    return t.groupBy("travel_mode", "year").agg(
+        F.count(F.lit(1)).alias("cells"), F.avg("w").alias("mean_relative_width"),
+        F.percentile_approx("w", 0.5, 10_000).alias("median_relative_width"))
+
+
+def margin_width_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How wide the 95% intervals of yearly trips are, relative to the value, per mode and year."""
+    s = Sources(spark, base_dir)
+    return interval_widths(s.fact_store, s.dim("dim_margins"), s.dim("dim_travel_modes"), s.dim("dim_periods"))
+
+
+MARGIN_WIDTH_BY_MODE_SQL = """
+WITH c AS (""" + MARGIN_INTERVAL_CHECK_SQL + """)
+SELECT mo.title AS travel_mode, p.title AS year, count(*) AS cells,
+       avg(CAST(upper - lower AS DOUBLE) / CAST(value AS DOUBLE)) AS mean_relative_width
+FROM c JOIN dim_travel_modes mo ON c.travel_mode_key = mo.key JOIN dim_periods p ON c.period_key = p.key
+WHERE lower IS NOT NULL AND upper IS NOT NULL AND value > 0
+GROUP BY mo.title, p.title
+"""

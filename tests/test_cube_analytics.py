@@ -48,3 +48,12 @@ def test_quantiles_within_rank_bound(spark, base_dir, duck):
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks, (mode, q, est)
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1
+
+
+def test_margin_widths(spark, base_dir, duck):
+    got = {(r.travel_mode, r.year): (r.cells, r.mean_relative_width)
+           for r in c.margin_width_by_mode(spark, base_dir).collect()}
+    want = {(m, y): (n, w) for m, y, n, w in duck.execute(c.MARGIN_WIDTH_BY_MODE_SQL).fetchall()}
+    assert set(got) == set(want)
+    for k, (n, w) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - w) < 1e-9

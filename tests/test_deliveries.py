@@ -101,3 +101,24 @@ def test_version_history_splits_a_hot_cell(spark):
     want = df.select("line_id", F.row_number().over(w).alias("n"), F.lag("v").over(w).alias("p"),
                      F.lead("v").over(w).isNull().alias("last"))
     assert sorted(got.select("line_id", "n", "p", "last").collect()) == sorted(want.collect())
+
+
+def test_corrections_per_file(spark):
+    # Lines made up for the test: cell A corrected by file 2, cell B repeated unchanged.
+    import datetime as _dt
+    rows = []
+    t1, t2 = _dt.datetime(2023, 1, 5), _dt.datetime(2024, 3, 1)
+    base = {"TravelMotives": "TM", "Population": "P", "TravelModes": "M", "Margins": "V"}
+    for i, (file, ts, region, period, v) in enumerate([
+            ("f1", t1, "A", "2019JJ00", "1"), ("f1", t1, "B", "2024JJ00", "5"),
+            ("f2", t2, "A", "2019JJ00", "2"), ("f2", t2, "B", "2024JJ00", "5")]):
+        rows.append((i, file, i + 2, ts, ts, base["TravelMotives"], base["Population"], base["TravelModes"],
+                     base["Margins"], region, period, v, v, v, v, v, v))
+    cols = ("line_id long, file_name string, line_no long, extracted_at timestamp, received_at timestamp, "
+            "TravelMotives string, Population string, TravelModes string, Margins string, "
+            "RegionCharacteristics string, Periods string, Trips_1 string, DistanceTravelled_2 string, "
+            "TimeTravelled_3 string, Trips_4 string, DistanceTravelled_5 string, TimeTravelled_6 string")
+    got = {r.file_name: r for r in d.corrections_per_file(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {"f2"}
+    assert (got["f2"].corrected_cells, got["f2"].corrected_old_period_cells, got["f2"].periods) == \
+        (1, 1, ["2019JJ00"])
