@@ -19,8 +19,7 @@ WHITESPACE_CODEPOINTS: tuple[int, ...] = (
     0x2008, 0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 
-WS_CLASS = "[" + "".join(f"\\x{{{cp:x}}}" for cp in WHITESPACE_CODEPOINTS) + "]"
-TRIM_PATTERN = f"^{WS_CLASS}+|{WS_CLASS}+$"
+WHITESPACE = "".join(chr(cp) for cp in WHITESPACE_CODEPOINTS)
 
 # A number as written in the fact files: optional sign, digits with an optional
 # point and fraction (or a point and fraction), optional exponent.
@@ -35,9 +34,13 @@ SUPPRESSED = "."
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Strip leading and trailing whitespace of any Unicode kind; null stays null."""
+    """Strip leading and trailing whitespace of any Unicode kind; null stays null.
+
+    ``btrim`` with the set of whitespace characters does this without a regular
+    expression, which is several times cheaper per value.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, TRIM_PATTERN, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def null_if_in(c: Column, tokens: tuple[str, ...]) -> Column:

@@ -14,6 +14,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A table stored as a few large row groups is read by as few tasks, and the
+    row-wise cleaning after the scan (regular expressions, hashing) would run
+    on those tasks alone. Inputs that already come in enough splits are left
+    as they are, so large tables pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 @dataclass
 class Sources:
     """Lazy handles on every input table under one folder."""
@@ -30,11 +42,11 @@ class Sources:
 
     @property
     def fact_lines(self) -> DataFrame:
-        return self.table(FACT_LINES)
+        return spread(self.table(FACT_LINES))
 
     @property
     def fact_store(self) -> DataFrame:
-        return self.table(FACT_STORE)
+        return spread(self.table(FACT_STORE))
 
     def dim(self, table: str) -> DataFrame:
         return self.table(table)

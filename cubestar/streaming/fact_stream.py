@@ -30,6 +30,7 @@ from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw, stored_meas
 from cubestar.operators.upsert import latest_per_key, upsert
 from cubestar.plans.quality import line_problems
 from cubestar.sinks.star_store import FACT, StarStore, fact_schema
+from cubestar.sources.tables import spread
 from cubestar.spec import DIMENSIONS, FACT_COLUMNS, KEY_COLUMNS, MEASURE_COLUMNS, MEASURES, RAW_COLUMNS
 
 COUNT_COLUMNS = ("null_key", "unknown_key", "long_key", "overflow")
@@ -66,7 +67,7 @@ class FactStreamLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ts = dt.datetime.now(dt.timezone.utc)
-        flagged = line_problems(batch, self.members)
+        flagged = line_problems(spread(batch), self.members)
         landed = flagged.select(
             "line_id", "file_name", "received_at", "line_no", fact_id_of_raw().alias("fact_id"),
             *[trim_ws(F.col(d.section)).alias(d.fact_key) for d in DIMENSIONS],
