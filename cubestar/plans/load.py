@@ -21,7 +21,9 @@ from cubestar.functions.text import parse_decimal, trim_ws
 from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw, run_timestamp, stored_measure
 from cubestar.operators.upsert import change_kinds, latest_per_key, upsert
 from cubestar.plans.dimensions import current_members
-from cubestar.plans.quality import all_members, file_verdicts, quarantined_lines, run_counts, valid_lines
+from cubestar.plans.quality import (
+    all_members, line_problems, quarantine_of, run_counts, valid_lines, verdicts_of,
+)
 from cubestar.session import run_folder
 from cubestar.sinks.star_store import FACT, StarStore
 from cubestar.sources import metadata as meta
@@ -71,6 +73,8 @@ class Delivery:
     stored_dims: dict[str, DataFrame]
     _members: DataFrame | None = None
     _all_members: DataFrame | None = None
+    _flagged: DataFrame | None = None
+    _verdicts: DataFrame | None = None
 
     def members(self) -> DataFrame:
         if self._members is None:
@@ -82,11 +86,25 @@ class Delivery:
             self._all_members = all_members(self.meta_files, self.stored_dims).checkpoint(eager=True)
         return self._all_members
 
+    def flagged(self) -> DataFrame:
+        """Every line with its problem flags, checked once and checkpointed: verdicts and
+        quarantine both read it, so the row-wise checks run a single time."""
+        if self._flagged is None:
+            self._flagged = line_problems(self.fact_lines, self.all_members()).checkpoint(eager=True)
+        return self._flagged
+
     def verdicts(self) -> DataFrame:
-        return file_verdicts(self.fact_lines, self.all_members())
+        if self._verdicts is None:
+            self._verdicts = verdicts_of(self.flagged()).checkpoint(eager=True)
+        return self._verdicts
+
+    def quarantine(self) -> DataFrame:
+        return quarantine_of(self.flagged(), self.verdicts())
 
     def batch(self, verdicts: DataFrame | None = None) -> DataFrame:
-        return fact_batch(self.fact_lines, verdicts if verdicts is not None else self.verdicts())
+        """The batch of the load, checkpointed: its periods and its rows are both used."""
+        v = verdicts if verdicts is not None else self.verdicts()
+        return fact_batch(self.fact_lines, v).checkpoint(eager=True)
 
 
 def _periods(batch: DataFrame) -> list[str]:
@@ -159,12 +177,11 @@ def run_load(spark: SparkSession, delivery: Delivery, store: StarStore, run_ts:
     store.create()
     members = delivery.members()
     check_before_load(delivery.meta_files, members)
-    verdicts = delivery.verdicts().checkpoint(eager=True)
+    verdicts = delivery.verdicts()
     if stop_at == "validated":
         raise LoadStopped(stop_at)
 
-    quarantine = quarantined_lines(delivery.fact_lines, delivery.all_members(), verdicts)
-    store.append("quarantine", quarantine.withColumn("run_id", F.lit(run_id)))
+    store.append("quarantine", delivery.quarantine().withColumn("run_id", F.lit(run_id)))
     upsert_dimensions(store, members, ts, run_id)
     if stop_at == "dimensions_written":
         raise LoadStopped(stop_at)
@@ -277,7 +294,7 @@ def incremental_load(spark: SparkSession, delivery: Delivery, store: StarStore,
     lines = delivery.fact_lines.join(new.select("file_name", "received_at"), ["file_name", "received_at"],
                                      "left_semi")
     todo = Delivery(delivery.meta_files, lines, delivery.stored_dims, delivery._members, delivery._all_members)
-    verdicts = todo.verdicts().checkpoint(eager=True)
+    verdicts = todo.verdicts()
     processed = new.join(verdicts.select("file_name", "valid"), "file_name").select(
         "file_name", "received_at", "valid", "lines").checkpoint(eager=True)
     if processed.limit(1).count() == 0:

@@ -75,7 +75,11 @@ def line_problems(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 def file_verdicts(lines: DataFrame, members: DataFrame) -> DataFrame:
     """One row per delivered file: line counts per problem and whether it may load."""
-    p = line_problems(lines, members)
+    return verdicts_of(line_problems(lines, members))
+
+
+def verdicts_of(p: DataFrame) -> DataFrame:
+    """File verdicts from lines already flagged by ``line_problems``."""
 
     def n(c):
         return F.sum(F.col(c).cast("long"))
@@ -104,7 +108,14 @@ def quarantined_lines(lines: DataFrame, members: DataFrame, verdicts: DataFrame
     """Every line of every invalid file, unchanged, with the reasons found on that line."""
     verdicts = verdicts if verdicts is not None else file_verdicts(lines, members)
     bad = verdicts.where(~F.col("valid")).select("file_name")
-    p = line_problems(lines.join(bounded_broadcast(bad), "file_name", "left_semi"), members)
+    return quarantine_of(line_problems(lines.join(bounded_broadcast(bad), "file_name", "left_semi"), members),
+                         verdicts)
+
+
+def quarantine_of(p: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Quarantined lines from lines already flagged by ``line_problems``."""
+    bad = verdicts.where(~F.col("valid")).select("file_name")
+    p = p.join(bounded_broadcast(bad), "file_name", "left_semi")
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(F.col("null_key"), F.lit("null_key")), F.when(F.col("unknown_key"), F.lit("unknown_key")),
         F.when(F.col("long_key"), F.lit("key_too_long")), F.when(F.col("overflow"), F.lit("measure_overflow")))))
