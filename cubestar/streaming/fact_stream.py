@@ -43,6 +43,7 @@ class FactStreamLoader:
         self.store = store
         self.members = members
         self.root = store.root
+        self._schema = None
 
     def _landing(self) -> str:
         return f"{self.root}/stream_landing"
@@ -50,6 +51,11 @@ class FactStreamLoader:
     def _counts(self) -> str:
         return f"{self.root}/stream_file_counts"
 
+    def _read_landing(self, spark: SparkSession) -> DataFrame:
+        # The written schema keeps the partition columns as text and numbers: a
+        # period key such as '2022' must not be read back as an integer.
+        return spark.read.schema(self._schema).parquet(self._landing())
+
     def verdicts(self, upto: int | None = None) -> DataFrame:
         """Per file: summed problem counts over batches (up to ``upto``), periods, valid flag."""
         c = self.store.read_side("stream_file_counts", "file_name string, lines long, null_key long, "
@@ -74,9 +80,12 @@ class FactStreamLoader:
             *[stored_measure(m, parse_decimal(F.col(m.raw))).alias(m.name) for m in MEASURES],
             *RAW_COLUMNS, *COUNT_COLUMNS,
             F.coalesce(trim_ws(F.col("Periods")), F.lit("")).alias("_period"), F.lit(batch_id).alias("_batch"))
-        landed = landed.checkpoint(eager=True)
         (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("_period", "_batch").parquet(self._landing()))
+        # The landed partitions are the batch's materialised lines: read them back
+        # (pruned to this batch) instead of checking the lines again.
+        self._schema = landed.schema
+        landed = self._read_landing(spark).where(F.col("_batch") == batch_id)
         counts = landed.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("lines"), *[F.sum(F.col(x).cast("long")).alias(x) for x in COUNT_COLUMNS],
             F.collect_set("_period").alias("periods"))
@@ -100,7 +109,7 @@ class FactStreamLoader:
             self._rebuild(spark, periods, now.where(F.col("valid")).select("file_name"), ts, batch_id)
 
     def _rebuild(self, spark: SparkSession, periods: list[str], valid_files: DataFrame, ts, batch_id: int):
-        lines = spark.read.parquet(self._landing()).where(F.col("_period").isin(*periods))
+        lines = self._read_landing(spark).where(F.col("_period").isin(*periods))
         lines = lines.join(valid_files, "file_name", "left_semi")
         batch = latest_per_key(lines, "fact_id", list(DELIVERY_ORDER), list(KEY_COLUMNS + MEASURE_COLUMNS))
         seed = self.store.seed.get(FACT)
