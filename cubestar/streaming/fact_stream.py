@@ -98,7 +98,8 @@ class FactStreamLoader:
         touched = {r[0] for r in landed.select("_period").distinct().collect()}
         for r in flipped.select(F.explode("periods")).distinct().collect():
             touched.add(r[0])
-        periods = sorted(p for p in touched if p != "")
+        # Lines without a period key are never loadable; their partition reads back as null.
+        periods = sorted(p for p in touched if p)
         invalid = now.where(~F.col("valid")).select("file_name")
         quarantine = landed.join(invalid, "file_name", "left_semi").select("line_id", "file_name", "line_no",
                                                                            *RAW_COLUMNS)

@@ -92,3 +92,10 @@ def test_monitors_count_every_line_once(spark, small):
     late = lines.where((F.unix_micros("received_at") - F.unix_micros("extracted_at"))
                        > dt.timedelta(days=7).total_seconds() * 1e6).count()
     assert sum(r.late_lines for r in counts) == late
+
+
+def test_fact_stream_on_odd_tables_equals_batch(spark):
+    odd = data_dir("odd")
+    got = rows_of_spark(jobs.stream_fact_upsert(spark, odd).drop("ingested_at"))
+    want = rows_of_spark(load.fact_upsert(spark, odd).drop("ingested_at"))
+    assert got == want
