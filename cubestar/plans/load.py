@@ -83,7 +83,7 @@ class Delivery:
 
     def all_members(self) -> DataFrame:
         if self._all_members is None:
-            self._all_members = all_members(self.meta_files, self.stored_dims).checkpoint(eager=True)
+            self._all_members = all_members(self.meta_files, self.stored_dims, self.members())
         return self._all_members
 
     def flagged(self) -> DataFrame:
@@ -102,9 +102,13 @@ class Delivery:
         return quarantine_of(self.flagged(), self.verdicts())
 
     def batch(self, verdicts: DataFrame | None = None) -> DataFrame:
-        """The batch of the load, checkpointed: its periods and its rows are both used."""
+        """The batch of the load, checkpointed: its periods and its rows are both used.
+
+        It starts from the checkpointed, flagged lines (which carry every raw
+        column), so the delivered lines are not read again.
+        """
         v = verdicts if verdicts is not None else self.verdicts()
-        return fact_batch(self.fact_lines, v).checkpoint(eager=True)
+        return fact_batch(self.flagged().select(*self.fact_lines.columns), v).checkpoint(eager=True)
 
 
 def _periods(batch: DataFrame) -> list[str]:

@@ -27,14 +27,15 @@ from cubestar.spec import (
 )
 
 
-def all_members(meta_files: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def all_members(meta_files: DataFrame, dims: dict[str, DataFrame], current: DataFrame | None = None) -> DataFrame:
     """(dimension, key) of every stored member and every current metadata member.
 
     The set is small (one row per member) and feeds six joins, so it is
-    computed once and checkpointed.
+    computed once and checkpointed. ``current`` passes the current members
+    when the caller has them already.
     """
     stored = stored_members(dims).select("dimension", "key")
-    batch = current_members(meta_files).select("dimension", "key")
+    batch = (current if current is not None else current_members(meta_files)).select("dimension", "key")
     return stored.unionByName(batch).distinct().checkpoint(eager=True)
 
 
