@@ -32,10 +32,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def member_keys(dim: DataFrame, fact_key: str, predicate: Column | None = None) -> DataFrame:
-    """Distinct keys of a dimension (optionally of the members matching ``predicate``),
-    named as the fact's foreign key column."""
+    """Keys of a dimension (optionally of the members matching ``predicate``), named as
+    the fact's foreign key column. They feed semi joins, where a repeated key changes
+    nothing, so they are not de-duplicated (which would cost a shuffle)."""
     d = dim if predicate is None else dim.where(predicate)
-    return d.select(F.col("key").alias(fact_key)).distinct()
+    return d.select(F.col("key").alias(fact_key))
 
 
 def keep_members(fact: DataFrame, dim: DataFrame, fact_key: str,
