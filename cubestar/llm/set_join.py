@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cubestar.llm.components import connected
@@ -28,6 +29,7 @@ from cubestar.sources.tables import read_table
 
 WORDS, SIMILARITY = 5, 0.8
 RUNS, DEPTH = 10, 3  # a pair at the threshold is missed in 0.2**10 of small groups, 0.49**10 of the deepest
+SECOND_DIGEST = 0x2545F4914F6CDD1D
 SMALL = 1000  # classes in a group that one task compares
 
 
@@ -61,10 +63,13 @@ def paths(picked: np.ndarray) -> np.ndarray:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id, class (a 128-bit digest of the shingle set), its shingles and group keys.
 
+    ``row`` numbers the rows uniquely; it is only stable once the result is written.
+
     Shingles travel as 32-bit hashes, which within one comparison practically never meet.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for row, raw, offsets in text_slices(batch["text"]):
                 words, first = word_hashes(raw, offsets)
@@ -73,19 +78,17 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 keys = paths(picks(np.concatenate([sets[i] for i in some]),
                                    np.cumsum([0] + [len(sets[i]) for i in some[:-1]]))) if some else []
                 with np.errstate(over="ignore"):
-                    digest = [f"{int(mix(s).sum()):016x}{int(mix(s ^ np.uint64(BASE2)).sum()):016x}" for s in sets]
+                    digest = [f"{int(mix(s).sum()):016x}{int(mix(s ^ np.uint64(SECOND_DIGEST)).sum()):016x}" for s in sets]
                 of_row = dict(zip(some, keys))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(row, len(sets)), pa.array(digest),
+                    [batch["doc_id"].slice(row, len(sets)), pa.array(np.arange(number, number + len(sets))), pa.array(digest),
                      pa.array([np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets], pa.binary()),
                      pa.array([of_row.get(i) for i in range(len(sets))], pa.list_(pa.int64()))],
-                    names=["doc_id", "class", "shingles", "keys"])
+                    names=["doc_id", "row", "class", "shingles", "keys"])
+                number += len(sets)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, class string, shingles binary, keys array<long>")
-
-
-BASE2 = 0x2545F4914F6CDD1D
+        run, "doc_id long, row long, class string, shingles binary, keys array<long>")
 
 
 def groups(classes: DataFrame) -> DataFrame:
@@ -204,9 +207,11 @@ def compare(rows: DataFrame) -> DataFrame:
             .mapInArrow(run, "class string, root string, links long"))
 
 
-def blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+def blocks(members: DataFrame, classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
     """Rows to compare, each with a block that one task can hold.
 
+    ``classes`` names a row of ``shingle_sets`` for each class; only these sets travel.
+
     A group of up to ``SMALL`` classes is one block. A larger one is dealt into parts by
     hash, and every two parts meet in one block (side 0 against side 1; side 2 is a part
     against itself).
@@ -218,7 +223,7 @@ def blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
         F.when(own == other, 2).when(own < other, 0).otherwise(1).alias("side")))
     by_run = members.groupBy("class").agg(F.map_from_entries(F.collect_list(F.struct("run", "group"))).alias("of_run"),
                                           F.collect_list(F.struct("group", "n", "run")).alias("members"))
-    return (by_run.join(classes.select("class", "shingles"), "class")
+    return (by_run.join(classes.select("class", "row"), "class").join(shingle_sets, "row")
             .withColumn("groups", F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)),
                                               lambda r: F.coalesce(F.col("of_run")[r], F.lit(0))))
             .select("class", "groups", "shingles", F.inline("members"))
@@ -240,10 +245,9 @@ def join_similar(docs: DataFrame) -> DataFrame:
     fingerprints(docs).write.parquet(f"{folder}/documents")
     found = spark.read.parquet(f"{folder}/documents")
     some = found.filter("keys is not null")
-    classes = some.dropDuplicates(["class"])
-    classes.select("class", "keys", "shingles").write.parquet(f"{folder}/classes")
+    some.select("class", "keys", "row").dropDuplicates(["class"]).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    compare(blocks(groups(classes), classes)).write.parquet(f"{folder}/links")
+    compare(blocks(groups(classes), classes, some.select("row", "shingles"))).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     roots = connected(links.filter("class != root").select(F.col("class").alias("a"), F.col("root").alias("b")))
     of_class = (links.groupBy("class").agg(F.sum("links").alias("links"))
