@@ -1,10 +1,10 @@
 """Joins of the fact table with its dimensions.
 
 Dimensions are small next to the fact table, but population cohorts and
-municipalities grow with the data. A dimension side is broadcast only after a
-bounded count has shown it is small; above the bound the join is left to the
-planner, which shuffles both sides (and AQE may still switch to a broadcast
-once it has measured the real size).
+municipalities grow with the data. No side is forced: the planner broadcasts a
+side whose size in bytes is under its limit and shuffles both otherwise, and AQE
+may still switch once it has measured the real sizes. Building a query starts no
+job.
 """
 
 from __future__ import annotations
@@ -12,24 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension side may have to be broadcast. Sides are
-# projected to a key and a title first, so this is tens of megabytes at most.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def member_keys(dim: DataFrame, fact_key: str, predicate: Column | None = None) -> DataFrame:
     """Keys of a dimension (optionally of the members matching ``predicate``), named as
@@ -42,8 +24,7 @@ def member_keys(dim: DataFrame, fact_key: str, predicate: Column | None = None)
 def keep_members(fact: DataFrame, dim: DataFrame, fact_key: str,
                  predicate: Column | None = None) -> DataFrame:
     """Fact rows whose key is a member of ``dim`` (matching ``predicate``): a semi join."""
-    keys = bounded_broadcast(member_keys(dim, fact_key, predicate))
-    return fact.join(keys, fact_key, "left_semi")
+    return fact.join(member_keys(dim, fact_key, predicate), fact_key, "left_semi")
 
 
 def attach_title(df: DataFrame, dim: DataFrame, fact_key: str, alias: str,
@@ -56,5 +37,4 @@ def attach_title(df: DataFrame, dim: DataFrame, fact_key: str, alias: str,
     cols = [F.col("key").alias(fact_key), F.col("title").alias(alias)]
     for name, expr in (extra or {}).items():
         cols.append(expr.alias(name))
-    side = bounded_broadcast(dim.select(*cols))
-    return df.join(side, fact_key, "inner")
+    return df.join(dim.select(*cols), fact_key, "inner")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubestar.operators.joins import attach_title, bounded_broadcast, keep_members
+from cubestar.operators.joins import attach_title, keep_members
 from cubestar.operators.ranking import top_k_per_group
 from cubestar.sources.tables import Sources
 from cubestar.spec import DIMENSIONS, KEY_COLUMNS, MEASURE_COLUMNS
@@ -221,7 +221,7 @@ def margin_intervals(fact: DataFrame, margins: DataFrame) -> DataFrame:
     """Each value next to its lower and upper 95% bounds, flagged when outside."""
     role = (F.when(F.col("title") == VALUE, "value").when(F.col("title").startswith("Lower"), "lower")
              .when(F.col("title").startswith("Upper"), "upper"))
-    roles = bounded_broadcast(margins.select(F.col("key").alias("margin_key"), role.alias("_role"))
+    roles = (margins.select(F.col("key").alias("margin_key"), role.alias("_role"))
                               .where(F.col("_role").isNotNull()))
     f = fact.join(roles, "margin_key")
 
@@ -232,7 +232,8 @@ def margin_intervals(fact: DataFrame, margins: DataFrame) -> DataFrame:
     g = f.groupBy(*CELL5).agg(pick("value").alias("value"), pick("lower").alias("lower"),
                               pick("upper").alias("upper"),
                               F.max((F.col("_role") == "value").cast("int")).alias("_has_value"))
-    inside = (F.col("lower") <= F.col("value")) & (F.col("value") <= F.col("upper"))
+    known = F.col("lower").isNotNull() & F.col("value").isNotNull() & F.col("upper").isNotNull()
+    inside = F.when(known, F.col("value").between(F.col("lower"), F.col("upper")))
     return g.where(F.col("_has_value") == 1).select(*CELL5, "value", "lower", "upper", inside.alias("inside"))
 
 
@@ -252,7 +253,7 @@ g AS (SELECT f.travel_motive_key, f.population_key, f.travel_mode_key, f.region_
              max(CASE WHEN role = 'value' THEN 1 ELSE 0 END) AS has_value
       FROM fact_store f JOIN r ON f.margin_key = r.key WHERE role IS NOT NULL GROUP BY ALL)
 SELECT travel_motive_key, population_key, travel_mode_key, region_key, period_key, value, lower, upper,
-       (lower <= value AND value <= upper) AS inside
+       CASE WHEN lower + value + upper IS NOT NULL THEN value BETWEEN lower AND upper END AS inside
 FROM g WHERE has_value = 1
 """
 
@@ -263,7 +264,7 @@ GROUP4 = ["travel_motive_key", "population_key", "region_key", "period_key"]
 def modes_gap(fact: DataFrame, modes: DataFrame, margins: DataFrame) -> DataFrame:
     """The Total mode of each value-cell group against the sum of the other modes."""
     f = value_cells(fact, margins)
-    flags = bounded_broadcast(modes.select(F.col("key").alias("travel_mode_key"),
+    flags = (modes.select(F.col("key").alias("travel_mode_key"),
                                            (F.col("title") == TOTAL).alias("_total")))
     f = f.join(flags, "travel_mode_key")
     g = f.groupBy(*GROUP4).agg(
@@ -493,15 +494,15 @@ def outlier_scores(fact: DataFrame, margins: DataFrame) -> DataFrame:
     """z-score of each value cell's yearly trips within its (motive, mode, period) group.
 
     Group statistics are a map-side combined aggregate; the statistics table
-    has one row per (motive, mode, period), so it is joined back by broadcast
-    after a size check, and no group ever has to fit in one task.
+    has one row per (motive, mode, period), and no group ever has to fit in one task.
     """
     f = value_cells(fact, margins).where(F.col("trips_yearly").isNotNull())
     f = f.withColumn("_y", F.col("trips_yearly").cast("double"))
     stats = f.groupBy(*GROUP_MMP).agg(F.avg("_y").alias("_mean"), F.stddev_pop("_y").alias("_sd"),
+                                      (F.min("trips_yearly") < F.max("trips_yearly")).alias("_varies"),
                                       F.count(F.lit(1)).alias("group_size"))
-    j = f.join(bounded_broadcast(stats), GROUP_MMP)
-    z = F.when(F.col("_sd") != 0, (F.col("_y") - F.col("_mean")) / F.col("_sd"))
+    j = f.join(stats, GROUP_MMP)
+    z = F.when(F.col("_varies"), (F.col("_y") - F.col("_mean")) / F.col("_sd"))
     return j.select("fact_id", z.alias("z"), "group_size")
 
 
@@ -515,8 +516,8 @@ CELL_OUTLIER_SCORES_SQL = """
 WITH f AS (SELECT fact_id, travel_motive_key, travel_mode_key, period_key, CAST(trips_yearly AS DOUBLE) AS y
            FROM fact_store WHERE trips_yearly IS NOT NULL
              AND margin_key IN (SELECT key FROM dim_margins WHERE title = 'Value'))
-SELECT fact_id, CASE WHEN sd <> 0 THEN (y - m) / sd END AS z, n AS group_size
-FROM (SELECT *, avg(y) OVER g AS m, stddev_pop(y) OVER g AS sd, count(*) OVER g AS n
+SELECT fact_id, CASE WHEN low < high THEN (y - m) / sd END AS z, n AS group_size
+FROM (SELECT *, avg(y) OVER g AS m, stddev_pop(y) OVER g AS sd, min(y) OVER g AS low, max(y) OVER g AS high, count(*) OVER g AS n
       FROM f WINDOW g AS (PARTITION BY travel_motive_key, travel_mode_key, period_key))
 """
 

@@ -178,13 +178,13 @@ def run_load(spark: SparkSession, delivery: Delivery, store: StarStore, run_ts:
     """
     ts = run_timestamp(run_ts)
     run_id = store.new_run_id()
-    store.create()
     members = delivery.members()
     check_before_load(delivery.meta_files, members)
     verdicts = delivery.verdicts()
     if stop_at == "validated":
         raise LoadStopped(stop_at)
 
+    store.create()
     store.append("quarantine", delivery.quarantine().withColumn("run_id", F.lit(run_id)))
     upsert_dimensions(store, members, ts, run_id)
     if stop_at == "dimensions_written":
@@ -206,7 +206,7 @@ def run_load(spark: SparkSession, delivery: Delivery, store: StarStore, run_ts:
 def seeded_store(spark: SparkSession, s: Sources, name: str = "star") -> StarStore:
     """A new store under the checkpoint root that starts from the given stored star."""
     seed = {FACT: s.fact_store, **s.dims()}
-    return StarStore(spark, run_folder(spark, name), seed).create()
+    return StarStore(spark, run_folder(spark, name), seed)
 
 
 def delivery_of(s: Sources) -> Delivery:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cubestar.functions.text import SUPPRESSED, trim_ws
 from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw
-from cubestar.operators.joins import bounded_broadcast, keep_members
+from cubestar.operators.joins import keep_members
 from cubestar.plans.cube_analytics import TOTAL, value_cells
 from cubestar.plans.deliveries import latest_values
 from cubestar.sources.tables import Sources
@@ -58,7 +58,7 @@ def suppressed_cells(lines: DataFrame) -> DataFrame:
 def _bounds(known: DataFrame, margins: DataFrame) -> DataFrame:
     """Per cell and measure: the known lower and upper 95% bounds (at most three rows per group)."""
     role = F.when(F.col("title").startswith("Lower"), "lower").when(F.col("title").startswith("Upper"), "upper")
-    roles = bounded_broadcast(margins.select(F.col("key").alias("margin_key"), role.alias("_role"))
+    roles = (margins.select(F.col("key").alias("margin_key"), role.alias("_role"))
                               .where(F.col("_role").isNotNull()))
     b = known.join(roles, "margin_key")
     return b.groupBy(*CELL, "measure").agg(
@@ -100,7 +100,7 @@ def impute(fact: DataFrame, lines: DataFrame, margins: DataFrame, min_support: i
     """
     missing = _long(fact).where(F.col("value").isNull())
     known = evidence(fact, lines)
-    values = bounded_broadcast(margins.where(F.col("title") == "Value").select(
+    values = (margins.where(F.col("title") == "Value").select(
         F.col("key").alias("margin_key"), F.lit(True).alias("_is_value")))
     j = (missing.join(values, "margin_key", "left")
                 .join(known.select("fact_id", "measure", F.col("value").alias("_delivered")),
@@ -116,7 +116,7 @@ def impute(fact: DataFrame, lines: DataFrame, margins: DataFrame, min_support: i
 
     choices = [
         ("delivered", F.col("_delivered").isNotNull(), F.col("_delivered"), F.lit(0.0), F.lit(1)),
-        ("daily", F.col("from_daily").isNotNull(), F.col("from_daily"), F.lit(0.005 * 365.0), F.lit(1)),
+        ("daily", F.col("from_daily").isNotNull(), F.col("from_daily"), F.when(F.col("measure") == "time_yearly", 0.005 * 365.0 / 60).otherwise(0.005 * 365.0), F.lit(1)),
         ("bounds", F.col("_is_value").isNotNull() & F.col("lower").isNotNull() & F.col("upper").isNotNull(),
          (F.col("lower") + F.col("upper")) / 2, (F.col("upper") - F.col("lower")) / (2 * Z95), F.lit(2)),
     ] + [(name, F.coalesce(F.col(f"{name}_n"), F.lit(0)) >= min_support, F.col(f"{name}_mean"), se(name),

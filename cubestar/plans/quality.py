@@ -18,7 +18,6 @@ from cubestar.functions import sql
 from cubestar.functions.text import trim_ws
 from cubestar.functions.text import surrogate_key
 from cubestar.operators.clean import TRIMMED, clean_fact_lines, key_too_long, overflows, with_trimmed
-from cubestar.operators.joins import bounded_broadcast, fits_broadcast
 from cubestar.plans.dimensions import cleaned_members, current_members, stored_members
 from cubestar.session import run_folder
 from cubestar.sources.tables import Sources
@@ -31,26 +30,26 @@ def all_members(meta_files: DataFrame, dims: dict[str, DataFrame], current: Data
     """(dimension, key) of every stored member and every current metadata member.
 
     The set is small (one row per member) and feeds six joins, so it is
-    computed once and checkpointed. ``current`` passes the current members
+    computed once and stored as Parquet, whose size the planner knows. ``current`` passes the current members
     when the caller has them already.
     """
     stored = stored_members(dims).select("dimension", "key")
     batch = (current if current is not None else current_members(meta_files)).select("dimension", "key")
-    return stored.unionByName(batch).distinct().checkpoint(eager=True)
+    folder = run_folder(stored.sparkSession, "members")
+    stored.unionByName(batch).distinct().write.partitionBy("dimension").parquet(folder)
+    return stored.sparkSession.read.schema("key string, dimension string").parquet(folder).select("dimension", "key")
 
 
 def _known_flags(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``_known_<section>`` per key column: true when the trimmed key is a member.
 
-    One size check covers all six member sets (each is a part of ``members``);
-    the fact side is never shuffled when they are broadcast.
+    The members are a stored table, so the planner knows the size of each of the six sets
+    and decides for each whether to broadcast it.
     """
-    small = fits_broadcast(members)
     out = lines
     for d in DIMENSIONS:
         keys = members.where(F.col("dimension") == d.table).select(
             F.col("key").alias(f"_k_{d.section}"), F.lit(True).alias(f"_known_{d.section}"))
-        keys = F.broadcast(keys) if small else keys
         out = out.join(keys, F.col(TRIMMED + d.section) == F.col(f"_k_{d.section}"), "left")
         out = out.drop(f"_k_{d.section}")
     return out
@@ -102,21 +101,21 @@ def fact_file_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def valid_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Lines of files whose verdict is valid (one verdict row per file: a small side)."""
     ok = verdicts.where(F.col("valid")).select("file_name")
-    return lines.join(bounded_broadcast(ok), "file_name", "left_semi")
+    return lines.join(ok, "file_name", "left_semi")
 
 
 def quarantined_lines(lines: DataFrame, members: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Every line of every invalid file, unchanged, with the reasons found on that line."""
     verdicts = verdicts if verdicts is not None else file_verdicts(lines, members)
     bad = verdicts.where(~F.col("valid")).select("file_name")
-    return quarantine_of(line_problems(lines.join(bounded_broadcast(bad), "file_name", "left_semi"), members),
+    return quarantine_of(line_problems(lines.join(bad, "file_name", "left_semi"), members),
                          verdicts)
 
 
 def quarantine_of(p: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Quarantined lines from lines already flagged by ``line_problems``."""
     bad = verdicts.where(~F.col("valid")).select("file_name")
-    p = p.join(bounded_broadcast(bad), "file_name", "left_semi")
+    p = p.join(bad, "file_name", "left_semi")
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(F.col("null_key"), F.lit("null_key")), F.when(F.col("unknown_key"), F.lit("unknown_key")),
         F.when(F.col("long_key"), F.lit("key_too_long")), F.when(F.col("overflow"), F.lit("measure_overflow")))))
@@ -138,7 +137,7 @@ def orphan_keys(lines: DataFrame, members: DataFrame) -> DataFrame:
         F.struct(F.lit(d.section).alias("key_column"), F.lit(d.table).alias("dimension"),
                  trim_ws(F.col(d.section)).alias("key")) for d in DIMENSIONS])).alias("k"))
     long = long.select("file_name", "k.*").where(F.col("key").isNotNull())
-    orphans = long.join(bounded_broadcast(members), ["dimension", "key"], "left_anti")
+    orphans = long.join(members, ["dimension", "key"], "left_anti")
     return orphans.groupBy("key_column", "key").agg(F.count(F.lit(1)).alias("lines"),
                                                      F.countDistinct("file_name").alias("files"))
 
@@ -202,7 +201,7 @@ def star_integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     flagged = fact
     for d in DIMENSIONS:
         keys = dims[d.table].select(F.col("key").alias(d.fact_key), F.lit(True).alias(f"_in_{d.fact_key}"))
-        flagged = flagged.join(bounded_broadcast(keys.distinct()), d.fact_key, "left")
+        flagged = flagged.join(keys.distinct(), d.fact_key, "left")
     counts = {"fact_id_not_null": F.col("fact_id").isNull(),
               "fact_id_matches_keys": ~F.coalesce(
                   F.col("fact_id") == surrogate_key(*[F.col(k) for k in KEY_COLUMNS]), F.lit(False))}

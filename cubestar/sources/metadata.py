@@ -20,8 +20,9 @@ from cubestar.functions.text import trim_ws
 from cubestar.spec import SECTIONS
 
 # One record: runs of characters other than quote and line feed, or quoted
-# text (which may hold line feeds), up to a line feed or the end of the text.
-RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+")*+(?:\n|\z)'
+# text (which may hold line feeds), up to a line feed or the end of the text. A quote that
+# is never closed runs to the end, so no text is lost.
+RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+(?:"|\z))*+(?:\n|\z)'
 # A marker record: exactly one quoted name.
 MARKER_PATTERN = r'^"([^"]+)"$'
 # One field: quoted text (doubled quotes inside) or a run without separators,

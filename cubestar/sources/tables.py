@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,30 +14,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-# Fewer rows than this are cleaned faster in place than after a shuffle.
-SPREAD_MIN_ROWS = 100_000
+# Session setting: how many partitions large scans are dealt into before row-wise work.
+SCAN_PARTITIONS = "spark.cubestar.scanPartitions"
 
 
-def needs_spread(df: DataFrame, min_rows: int = SPREAD_MIN_ROWS) -> bool:
-    """Whether a scan comes in fewer splits than the cluster's default parallelism
-    while holding enough rows for the row-wise work to be worth spreading."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return False
-    # Reads at most ``min_rows`` rows and no columns.
-    return df.limit(min_rows).count() >= min_rows
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over the partitions that the session asks for, if it does.
 
-
-def spread(df: DataFrame, decided: bool | None = None) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism, when needed.
-
-    A table stored as a few large row groups is read by as few tasks, and the
-    row-wise cleaning after the scan (hashing, number parsing) would run on
-    those tasks alone. Inputs that already come in enough splits, and small
-    ones, are left as they are, so they pay no extra shuffle.
+    Worth setting where a table is stored as a few large row groups, which as few tasks
+    would read and clean; tables in many files need no extra shuffle.
     """
-    go = needs_spread(df) if decided is None else decided
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if go else df
+    n = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(n)) if n else df
 
 
 @dataclass
@@ -46,28 +34,21 @@ class Sources:
 
     spark: SparkSession
     base_dir: str
-    _spread: dict = field(default_factory=dict)  # table -> whether its scan is spread
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    def _spread_table(self, name: str) -> DataFrame:
-        df = self.table(name)
-        if name not in self._spread:
-            self._spread[name] = needs_spread(df)
-        return spread(df, self._spread[name])
-
     @property
     def meta_files(self) -> DataFrame:
         return self.table(META_FILES)
 
     @property
     def fact_lines(self) -> DataFrame:
-        return self._spread_table(FACT_LINES)
+        return spread(self.table(FACT_LINES))
 
     @property
     def fact_store(self) -> DataFrame:
-        return self._spread_table(FACT_STORE)
+        return spread(self.table(FACT_STORE))
 
     def dim(self, table: str) -> DataFrame:
         return self.table(table)

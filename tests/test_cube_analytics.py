@@ -57,3 +57,20 @@ def test_margin_widths(spark, base_dir, duck):
     assert set(got) == set(want)
     for k, (n, w) in want.items():
         assert got[k][0] == n and abs(got[k][1] - w) < 1e-9
+
+
+def test_interval_is_unknown_when_a_bound_is(spark):
+    rows = [("v", 5.0), ("l", 7.0), ("u", None)]
+    fact = spark.createDataFrame(rows, "margin_key string, t double").selectExpr(
+        "'m' AS travel_motive_key", "'p' AS population_key", "'b' AS travel_mode_key", "'r' AS region_key",
+        "'y' AS period_key", "margin_key", "CAST(t AS decimal(12,2)) AS trips_yearly")
+    margins = spark.createDataFrame([("v", "Value"), ("l", "Lower bound"), ("u", "Upper bound")], "key string, title string")
+    assert c.margin_intervals(fact, margins).first()["inside"] is None
+
+
+def test_equal_figures_have_no_outlier_score(spark):
+    fact = spark.range(999).repartition(7).selectExpr(
+        "CAST(id AS string) AS fact_id", "'m' AS travel_motive_key", "'b' AS travel_mode_key", "'y' AS period_key",
+        "'v' AS margin_key", "CAST(0.1 AS decimal(12,2)) AS trips_yearly")
+    margins = spark.createDataFrame([("v", "Value")], "key string, title string")
+    assert c.outlier_scores(fact, margins).where("z IS NOT NULL").count() == 0

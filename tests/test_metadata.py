@@ -7,7 +7,10 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cubestar.plans import dimensions as dims
+from cubestar.sources import metadata as meta
 from cubestar.spec import SECTIONS
 
 WS = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0          " \
@@ -200,3 +203,11 @@ def test_topic_paths(spark):
     assert got[3] == (None, None, None)
     assert got[4] == (None, None, None) and got[5] == (None, None, None)
     assert got[7] == (1, 6, " / Under blank")
+
+
+def test_text_after_an_unclosed_quote_is_kept(spark):
+    text = '"TravelModes"\r\n"Key";"Title";"Description"\r\n"A";"one";""\r\n"B";"tw o'  # made up: cut off in transfer
+    files = spark.createDataFrame([(1, "m.csv", text)], "file_id long, file_name string, content string").withColumn(
+        "received_at", F.current_timestamp())
+    records = [r["record"] for r in meta.metadata_records(files).orderBy("record_no").collect()]
+    assert records[-1] == '"B";"tw o'
