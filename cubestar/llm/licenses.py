@@ -1,20 +1,21 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
-A logistic regression on hashed word n-grams tells licence families from ordinary
+A logistic regression on word n-grams tells licence families from ordinary
 paragraphs. It learns from notice templates in many damaged forms and from paragraphs of
 the corpus itself. How sure it must be is calibrated on corpus paragraphs it has not seen,
 so that at most a set share of ordinary text passes; all below is unknown. What passes
 is compared with the templates of its family: enough of a template's word pairs must be
-there, in words and not only in hashes.
+there. Lines without any of the words that such a match needs are left out beforehand.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -22,7 +23,7 @@ from cubestar.session import checkpoint_root
 from cubestar.sources.tables import read_table
 
 ORDINARY = "none"
-FEATURES = 1 << 14
+LEAST_SEEN = 5  # rows that a word or pair must occur in to be a feature
 SAMPLE = 6000  # corpus paragraphs to learn and calibrate from, about
 VARIANTS = 40  # damaged forms of each template
 FALSE_ALARMS = 0.001
@@ -59,64 +60,99 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
 
 
-def pairs_of(words: Column) -> Column:
-    """Distinct neighbouring word pairs."""
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                                       F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+def ngrams_of(words: Column) -> Column:
+    """Distinct words and neighbouring word pairs; a pair holds a space, a word never does."""
+    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+                       F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
+    return F.array_distinct(F.concat(words, pairs))
+
+
+def with_ngrams(lines: DataFrame) -> DataFrame:
+    """``lines`` with the n-grams of their text, without those that hold no word.
+
+    The arrays come out of generators, so that later filters read them instead of
+    computing them again.
+    """
+    return (lines.withColumn("words", F.explode(F.array(words_of(F.col("text")))))
+            .withColumn("ngrams", F.explode(F.array(ngrams_of(F.col("words"))))).drop("words").filter(F.size("ngrams") > 0))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, text, words): the lines of each text that hold a word, from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "text"))
-    return lines.withColumn("words", words_of(F.col("text"))).filter(F.size("words") > 0)
+    """(doc_id, paragraph, text): the lines of each text, numbered from 0."""
+    return docs.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "text"))
 
 
 def templates(spark: SparkSession) -> DataFrame:
     notices = [F.struct(F.lit(family).alias("family"), F.lit(text).alias("template"))
                for family, texts in TEMPLATES.items() for text in texts]
-    return spark.range(1).select(F.inline(F.array(*notices))).withColumn("template_words", words_of(F.col("template")))
+    return spark.range(1).select(F.inline(F.array(*notices))).withColumn("words", words_of(F.col("template")))
+
+
+def template_pairs(spark: SparkSession) -> dict[str, list[list[str]]]:
+    """The word pairs of each family's templates, as constants for the tasks."""
+    out: dict[str, list[list[str]]] = {}
+    for row in templates(spark).select("family", ngrams_of(F.col("words")).alias("ngrams")).collect():
+        out.setdefault(row["family"], []).append([x for x in row["ngrams"] if " " in x])
+    return out
+
+
+def telling_words(pairs: dict[str, list[list[str]]]) -> list[str]:
+    """Words of which every confirmed notice holds at least one.
+
+    Of each template so many words are taken that a text without them lacks too many of
+    its pairs; long words first, as short ones are common, and of these the ones that
+    serve most templates.
+    """
+    templates = [[p.split(" ") for p in template] for family in pairs.values() for template in family]
+    serves = Counter(w for split in templates for w in {w for p in split for w in p})
+    chosen: set[str] = set()
+    for split in templates:
+        for word in sorted({w for p in split for w in p}, key=lambda w: (len(w) < 6, -serves[w], -len(w), w)):
+            if sum(not chosen.isdisjoint(p) for p in split) > (1 - LEAST_OVERLAP) * len(split) + 1e-6:
+                break
+            chosen.add(word)
+    return sorted(w for w in chosen if not any(x != w and x in w for x in chosen))
 
 
-def overlap_with(words: Column, template_words: Column) -> Column:
-    """Share of the template's word pairs that the paragraph holds."""
-    known = pairs_of(template_words)
-    return F.size(F.array_intersect(pairs_of(words), known)) / F.size(known)
+def may_hold_notice(text: Column, words: list[str]) -> Column:
+    """False only where the templates cannot confirm a notice, whatever the classifier says."""
+    return F.exists(F.array(F.lower(text)), lambda t: reduce(Column.__or__, [t.contains(w) for w in words]))
 
 
-def features() -> list:
-    return [HashingTF(inputCol="words", outputCol="single", numFeatures=FEATURES, binary=True),
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            HashingTF(inputCol="pairs", outputCol="double", numFeatures=FEATURES, binary=True),
-            VectorAssembler(inputCols=["single", "double"], outputCol="features")]
+def overlap(ngrams: Column, pairs: list[list[str]]) -> Column:
+    """The largest share of one template's word pairs that the paragraph holds."""
+    return F.greatest(F.lit(0.0), *[F.size(F.array_intersect(ngrams, F.lit(p))) / len(p) for p in pairs])
 
 
-def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
+def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineModel, list[str], float]:
     """The classifier, its classes in order, and the probability a notice must reach.
 
     Learns from ``VARIANTS`` forms of every template, each lacking about a fifth of its
     words, and from about ``SAMPLE`` corpus paragraphs picked by a hash of their place;
     sampled paragraphs that hold most of a template are left out as possible notices.
+    The rows to learn from are few at any corpus size, so one task holds them.
     """
     spark = docs.sparkSession
     names = [ORDINARY, *TEMPLATES]
-    number = reduce(lambda c, k: c.when(F.col("family") == names[k], float(k)), range(1, len(names)), F.when(F.lit(False), 0.0))
+    number = F.array_position(F.lit(names), F.col("family")) - 1.0
     damaged = (templates(spark).withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(VARIANTS))))
-               .withColumn("words", F.filter("template_words", lambda w, i: (F.col("k") == 1)
+               .withColumn("words", F.filter("words", lambda w, i: (F.col("k") == 1)
                                              | (F.pmod(F.xxhash64(w, i, F.col("k")), F.lit(5)) > 0)))
-               .select("words", number.alias("label"), F.lit(True).alias("learn")))
-    all_lines = paragraphs(docs)
-    total = docs.select(F.sum(F.size(F.split("text", r"\r?\n"))).alias("n")).first()["n"] or 1
+               .select(ngrams_of(F.col("words")).alias("ngrams"), number.alias("label"), F.lit(True).alias("learn")))
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    total = docs.select(F.sum(breaks + 1).alias("n")).first()["n"] or 1
     place = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(1 << 40))
-    sampled = all_lines.filter(place < int(min(1.0, SAMPLE / total) * (1 << 40)))
-    notices = F.array(*[words_of(F.lit(t)) for texts in TEMPLATES.values() for t in texts])
-    ordinary = (sampled.filter(~F.exists(notices, lambda t: overlap_with(F.col("words"), t) >= LEAST_OVERLAP))
-                .select("words", F.lit(0.0).alias("label"), (F.pmod(place, F.lit(2)) == 0).alias("learn")))
-    rows = damaged.unionByName(ordinary).checkpoint()
-    model = Pipeline(stages=[*features(), LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial")]).fit(
-        rows.filter("learn"))
+    sampled = with_ngrams(paragraphs(docs).filter(place < int(min(1.0, SAMPLE / total) * (1 << 40)))
+                          .withColumn("learn", F.pmod(place, F.lit(2)) == 0))
+    ordinary = (sampled.filter(overlap(F.col("ngrams"), [p for family in pairs.values() for p in family]) < LEAST_OVERLAP)
+                .select("ngrams", F.lit(0.0).alias("label"), "learn"))
+    rows = damaged.unionByName(ordinary).checkpoint().coalesce(1).cache()
+    model = Pipeline(stages=[
+        CountVectorizer(inputCol="ngrams", outputCol="features", minDF=LEAST_SEEN, binary=True),
+        LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial")]).fit(rows.filter("learn"))
     alarm = 1 - F.element_at(vector_to_array("probability"), 1)
     unseen = model.transform(rows.filter("not learn")).agg(F.percentile(alarm, F.lit(1 - FALSE_ALARMS)).alias("p")).first()
+    rows.unpersist()
     return model, names, max(0.5, unseen["p"] or 0.5)
 
 
@@ -129,18 +165,18 @@ def find_notices(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    model, names, least = train(docs)
+    pairs = template_pairs(docs.sparkSession)
+    model, names, least = train(docs, pairs)
     chance = vector_to_array("probability")
-    likely = (model.transform(paragraphs(docs)).withColumn("chance", chance)
+    families = F.slice("chance", 2, len(names) - 1)
+    words = telling_words(pairs)
+    lines = paragraphs(docs.filter(may_hold_notice(F.col("text"), words))).filter(may_hold_notice(F.col("text"), words))
+    likely = (model.transform(with_ngrams(lines)).withColumn("chance", chance)
               .filter(1 - F.element_at("chance", 1) >= least)
-              .withColumn("best", F.array_max(F.slice("chance", 2, len(names) - 1)))
-              .withColumn("family", F.element_at(F.array(*map(F.lit, names)),
-                                                 (F.array_position(F.slice("chance", 2, len(names) - 1), F.col("best")) + 1).cast("int"))))
-    notices = F.create_map(*[x for family, texts in TEMPLATES.items()
-                             for x in (F.lit(family), F.array(*[words_of(F.lit(t)) for t in texts]))])
-    return (likely.withColumn("overlap", F.array_max(F.transform(notices[F.col("family")],
-                                                                 lambda t: overlap_with(F.col("words"), t))))
-            .filter(F.col("overlap") >= LEAST_OVERLAP)
+              .withColumn("best", F.array_max(families))
+              .withColumn("family", F.element_at(F.lit(names[1:]), F.array_position(families, F.col("best")).cast("int"))))
+    shared = F.coalesce(*[F.when(F.col("family") == family, overlap(F.col("ngrams"), p)) for family, p in pairs.items()])
+    return (likely.withColumn("overlap", shared).filter(F.col("overlap") >= LEAST_OVERLAP)
             .select("doc_id", "paragraph", "family", F.col("best").alias("probability"), "overlap", "text"))
 
 
