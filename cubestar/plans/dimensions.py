@@ -189,46 +189,31 @@ def dimension_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
 # Topic tree
 
 
-def topic_paths(props: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def topic_paths(props: DataFrame) -> DataFrame:
     """Follow parent links of every DataProperties item to its root.
 
-    Each round joins the unresolved rows with their current ancestor (one
-    equi-join on (file_id, id)), so the number of rounds is the depth of the
-    deepest item. A row whose chain is longer than the number of items of its
-    file is in a cycle; a parent that names no item breaks the chain. Both give
-    nulls. The loop state is checkpointed each round to keep plans short.
+    Every round joins the unresolved items with the item their link leads to and takes
+    over that item's link, so links double in length and the rounds grow with the
+    logarithm of the depth. What is still unresolved when links are longer than the
+    largest file has items lies on or under a cycle; a parent that names no item breaks
+    the chain. Both give nulls. The state is checkpointed each round to keep plans short.
     """
     checkpoint_root(props.sparkSession)
-    nodes = props.select("file_id", "id", "parent_id", F.coalesce("title", F.lit("")).alias("title"))
-    sizes = nodes.groupBy("file_id").agg(F.count(F.lit(1)).alias("_items"))
-    state = (nodes.join(sizes, "file_id")
-                  .select("file_id", "id", F.col("parent_id").alias("_up"), F.col("title").alias("path"),
-                          F.lit(0).alias("depth"),
-                          F.when(F.col("parent_id").isNull(), F.col("id")).alias("root_id"),
-                          F.when(F.col("parent_id").isNull(), F.lit("ok")).alias("_status"), "_items"))
-    parents = nodes.select("file_id", F.col("id").alias("_up"), F.col("parent_id").alias("_next"),
-                           F.col("title").alias("_ptitle"), F.lit(True).alias("_found"))
-    rounds = 0
-    while True:
-        state = state.checkpoint(eager=True)
-        if state.where(F.col("_status").isNull()).limit(1).count() == 0:
+    is_root = F.col("parent_id").isNull()
+    state = props.select("file_id", "id", F.col("parent_id").alias("_up"), F.coalesce("title", F.lit("")).alias("path"),
+                         F.when(is_root, 0).otherwise(1).alias("depth"), F.when(is_root, F.col("id")).alias("root_id"),
+                         F.when(is_root, "ok").alias("_status")).checkpoint()
+    most_items = state.groupBy("file_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(most_items.bit_length()):
+        pending = F.col("_status").isNull()
+        if state.where(pending).isEmpty():
             break
-        if max_rounds is not None and rounds >= max_rounds:
-            break
-        rounds += 1
-        pending = state.where(F.col("_status").isNull())
-        done = state.where(F.col("_status").isNotNull())
-        step = pending.join(parents, ["file_id", "_up"], "left")
-        depth = F.col("depth") + 1
-        status = (F.when(F.col("_found").isNull(), F.lit("broken"))
-                   .when(depth > F.col("_items"), F.lit("cycle"))
-                   .when(F.col("_next").isNull(), F.lit("ok")))
-        step = step.select("file_id", "id", F.col("_next").alias("_up"),
-                           F.concat_ws(" / ", F.col("_ptitle"), F.col("path")).alias("path"),
-                           depth.alias("depth"),
-                           F.when(F.col("_found") & F.col("_next").isNull(), F.col("_up")).alias("root_id"),
-                           status.alias("_status"), "_items")
-        state = done.unionByName(step)
+        above = state.select("file_id", F.col("id").alias("_up"), F.struct("_up", "path", "depth", "root_id", "_status").alias("a"))
+        step = state.where(pending).join(above, ["file_id", "_up"], "left").select(
+            "file_id", "id", F.col("a._up").alias("_up"), F.concat_ws(" / ", "a.path", "path").alias("path"),
+            (F.col("depth") + F.col("a.depth")).alias("depth"), F.col("a.root_id").alias("root_id"),
+            F.when(F.col("a").isNull(), "broken").otherwise(F.col("a._status")).alias("_status"))
+        state = state.where(~pending).unionByName(step).checkpoint()
     ok = F.col("_status") == "ok"
     return state.select("file_id", "id", F.when(ok, F.col("depth")).cast("int").alias("depth"),
                         F.when(ok, F.col("root_id")).cast("int").alias("root_id"),

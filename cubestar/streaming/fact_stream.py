@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cubestar.functions.text import parse_decimal, trim_ws
 from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw, stored_measure
 from cubestar.operators.upsert import latest_per_key, upsert
-from cubestar.plans.quality import line_problems
+from cubestar.plans.quality import line_problems, quarantine_of
 from cubestar.sinks.star_store import FACT, StarStore, fact_schema
 from cubestar.sources.tables import spread
 from cubestar.spec import DIMENSIONS, FACT_COLUMNS, KEY_COLUMNS, MEASURE_COLUMNS, MEASURES, RAW_COLUMNS
@@ -100,19 +100,22 @@ class FactStreamLoader:
             touched.add(r[0])
         # Lines without a period key are never loadable; their partition reads back as null.
         periods = sorted(p for p in touched if p)
-        invalid = now.where(~F.col("valid")).select("file_name")
-        quarantine = landed.join(invalid, "file_name", "left_semi").select("line_id", "file_name", "line_no",
-                                                                           *RAW_COLUMNS)
-        (quarantine.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-                   .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
-                   .parquet(f"{self.root}/stream_quarantine"))
+        # A file that turns invalid takes its lines of earlier batches along.
+        turned = now.where(~F.col("valid")).join(before.where("_was"), "file_name", "left_semi").select("file_name")
+        suspects = landed
+        if not turned.isEmpty():
+            earlier = self._read_landing(spark).where(F.col("_batch") < batch_id)
+            suspects = landed.unionByName(earlier.join(turned, "file_name", "left_semi"))
+        (quarantine_of(suspects, now).withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(f"{self.root}/stream_quarantine"))
         if periods:
             self._rebuild(spark, periods, now.where(F.col("valid")).select("file_name"), ts, batch_id)
 
     def _rebuild(self, spark: SparkSession, periods: list[str], valid_files: DataFrame, ts, batch_id: int):
         lines = self._read_landing(spark).where(F.col("_period").isin(*periods))
         lines = lines.join(valid_files, "file_name", "left_semi")
-        batch = latest_per_key(lines, "fact_id", list(DELIVERY_ORDER), list(KEY_COLUMNS + MEASURE_COLUMNS))
+        batch = latest_per_key(lines, "fact_id", list(DELIVERY_ORDER),
+                               [*KEY_COLUMNS, *MEASURE_COLUMNS, "_batch"])
         seed = self.store.seed.get(FACT)
         base = (seed.where(F.col("period_key").isin(*periods)).select(*FACT_COLUMNS) if seed is not None
                 else spark.createDataFrame([], fact_schema()))
@@ -120,8 +123,10 @@ class FactStreamLoader:
                          stamp=("ingested_at", F.lit(ts).cast("timestamp")))
         current = self.store.read_fact(periods).select(
             "fact_id", F.struct(*MEASURE_COLUMNS).alias("_cur"), F.col("ingested_at").alias("_cur_ts"))
-        keep_ts = F.struct(*MEASURE_COLUMNS).eqNullSafe(F.col("_cur"))
-        out = rebuilt.join(current, "fact_id", "left").withColumn(
+        # Rebuilding a period writes no row anew that this batch neither delivered nor changed.
+        delivered = batch.where(F.col("_batch") == batch_id).select("fact_id", F.lit(True).alias("_delivered"))
+        keep_ts = F.struct(*MEASURE_COLUMNS).eqNullSafe(F.col("_cur")) & F.col("_delivered").isNull()
+        out = rebuilt.join(current, "fact_id", "left").join(delivered, "fact_id", "left").withColumn(
             "ingested_at", F.when(keep_ts, F.col("_cur_ts")).otherwise(F.col("ingested_at")))
         run_id = f"stream-{batch_id:09d}-{self.store.new_run_id()}"
         staged = self.store.stage_fact_periods(out.select(*FACT_COLUMNS), run_id)

@@ -205,6 +205,16 @@ def test_topic_paths(spark):
     assert got[7] == (1, 6, " / Under blank")
 
 
+def test_a_long_cycle_and_a_long_chain_take_few_rounds(spark):
+    chain = [(1, i, i - 1 if i else None, "t") for i in range(300)]
+    cycle = [(2, i, (i + 1) % 300, "t") for i in range(300)] + [(2, 300, 0, "under the cycle"), (2, 301, None, "root")]
+    props = spark.createDataFrame(chain + cycle, "file_id long, id int, parent_id int, title string")
+    got = {(r.file_id, r.id): (r.depth, r.root_id, r.path) for r in dims.topic_paths(props).collect()}
+    assert all(got[1, i] == (i, 0, " / ".join(["t"] * (i + 1))) for i in range(300))
+    assert all(got[2, i] == (None, None, None) for i in range(301))
+    assert got[2, 301] == (0, 301, "root")
+
+
 def test_text_after_an_unclosed_quote_is_kept(spark):
     text = '"TravelModes"\r\n"Key";"Title";"Description"\r\n"A";"one";""\r\n"B";"tw o'  # made up: cut off in transfer
     files = spark.createDataFrame([(1, "m.csv", text)], "file_id long, file_name string, content string").withColumn(

@@ -64,6 +64,23 @@ def test_fact_stream_equals_batch_upsert_across_restarts(spark, small):
     assert got == want
 
 
+def test_a_file_that_turns_invalid_is_quarantined_whole(spark, small):
+    s = Sources(spark, small)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    store = load.seeded_store(spark, s, "stream_quarantine_test")
+    members = load.delivery_of(s).all_members()
+    good = s.fact_lines.join(s.dim("dim_regions"), F.trim("RegionCharacteristics") == F.col("key"), "left_semi").where(
+        "TravelMotives is not null and Trips_1 = '.'").limit(1).withColumn("file_name", F.lit("made_up.csv")).checkpoint()
+    bad = good.withColumn("line_id", F.col("line_id") + 1_000_000_000).withColumn("TravelMotives", F.lit(None).cast("string"))
+    for i, lines in enumerate((good, bad)):
+        drop_file(lines, f"{work}/inbox", f"f{i}")
+        start_fact_stream(spark, f"{work}/inbox", s.fact_lines.schema, store, members, f"{work}/ckpt",
+                          pattern="*.parquet").awaitTermination()
+    found = spark.read.parquet(f"{store.root}/stream_quarantine").collect()
+    assert {(r["line_id"], tuple(r["reasons"])) for r in found} == {
+        (good.first()["line_id"], ()), (bad.first()["line_id"], ("null_key",))}
+
+
 def test_dimension_stream_equals_batch_upsert(spark, small):
     s = Sources(spark, small)
     work = tempfile.mkdtemp(prefix="stream-test-")
