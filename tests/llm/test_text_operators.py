@@ -143,6 +143,22 @@ def test_licence_notices_are_found(spark, docs):
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [(100, 1, "mit")]
 
 
+def test_no_damaged_notice_is_left_out_before_the_classifier(spark):
+    pairs = licenses.template_pairs(spark)
+    words = licenses.telling_words(pairs)
+    damaged = licenses.templates(spark).crossJoin(spark.range(200)).withColumn(
+        "words", F.filter("words", lambda w: F.xxhash64(w, "id") % 4 != 0)).select(
+        F.upper(F.array_join("words", " ")).alias("text"), "family", "template", licenses.ngrams_of(F.col("words")).alias("ngrams"))
+    lost = damaged.filter(~licenses.may_hold_notice(F.col("text"), words))
+    every = [p for family in pairs.values() for p in family]
+    assert damaged.filter(licenses.overlap(F.col("ngrams"), every) >= licenses.LEAST_OVERLAP).count() > 500
+    assert lost.filter(licenses.overlap(F.col("ngrams"), every) >= licenses.LEAST_OVERLAP).count() == 0
+
+
+def test_no_licence_notices_in_an_empty_table(spark, docs):
+    assert licenses.find_notices(docs.limit(0)).count() == 0
+
+
 def test_texts_like_the_target_score_lower(spark):
     rows = [(i, " ".join(RNG.choice(WORDS[:17] if i % 2 else WORDS[17:], 80)), True if i % 4 == 1 else None) for i in range(80)]
     found = by_id(domain_score.score(spark.createDataFrame([*rows, (99, None, None)], "doc_id long, text string, good boolean"), "good"))
