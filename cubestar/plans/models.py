@@ -18,6 +18,7 @@ from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw
 from cubestar.operators.joins import keep_members
 from cubestar.plans.cube_analytics import TOTAL, value_cells
 from cubestar.plans.deliveries import latest_values
+from cubestar.session import run_folder
 from cubestar.sources.tables import Sources
 from cubestar.spec import RAW_MEASURE_COLUMNS
 
@@ -99,7 +100,9 @@ def impute(fact: DataFrame, lines: DataFrame, margins: DataFrame, min_support: i
     them the prediction is null.
     """
     missing = _long(fact).where(F.col("value").isNull())
-    known = evidence(fact, lines)
+    path = run_folder(fact.sparkSession, "imputation_evidence")  # computed once, read by every method below
+    evidence(fact, lines).write.parquet(path)
+    known = fact.sparkSession.read.parquet(path)
     values = (margins.where(F.col("title") == "Value").select(
         F.col("key").alias("margin_key"), F.lit(True).alias("_is_value")))
     j = (missing.join(values, "margin_key", "left")

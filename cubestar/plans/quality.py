@@ -148,30 +148,20 @@ def fact_orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return orphan_keys(s.fact_lines, all_members(s.meta_files, s.dims()))
 
 
-def _unpivot_counts(table: str, counts: dict[str, Column], df: DataFrame) -> DataFrame:
-    agg = df.agg(*[c.alias(name) for name, c in counts.items()])
-    return agg.select(F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"),
-                 F.col(name).cast("long").alias("violations")) for name in counts])).alias("r")).select("r.*")
+def _null_counts(df: DataFrame, columns: dict[tuple[str, str], Column]) -> DataFrame:
+    """Rows (table_name, column_name, violations): how often each condition holds, in one pass."""
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                     F.count_if(is_null).alias("violations")) for (table, column), is_null in columns.items()]
+    return df.agg(F.array(*rows).alias("r")).select(F.inline("r"))
 
 
 def required_values(meta_files: DataFrame, lines: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Null counts in every required column of cleaned members and cleaned fact lines."""
-    members = cleaned_members(meta_files)
-    parts = []
-    for table in DIM_TABLES:
-        m = members.where(F.col("dimension") == table)
-        parts.append(_unpivot_counts(table, {
-            "key": F.coalesce(F.sum(F.col("key").isNull().cast("long")), F.lit(0)),
-            "title": F.coalesce(F.sum(F.col("title").isNull().cast("long")), F.lit(0))}, m))
-    clean = clean_fact_lines(lines, run_ts)
-    fact_cols = ("fact_id",) + KEY_COLUMNS + ("ingested_at",)
-    parts.append(_unpivot_counts("fact", {c: F.coalesce(F.sum(F.col(c).isNull().cast("long")), F.lit(0))
-                                          for c in fact_cols}, clean))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    members = _null_counts(cleaned_members(meta_files), {
+        (table, c): (F.col("dimension") == table) & F.col(c).isNull() for table in DIM_TABLES for c in ("key", "title")})
+    fact = _null_counts(clean_fact_lines(lines, run_ts), {
+        ("fact", c): F.col(c).isNull() for c in ("fact_id", *KEY_COLUMNS, "ingested_at")})
+    return members.unionByName(fact)
 
 
 def required_values_check(spark: SparkSession, base_dir: str) -> DataFrame:

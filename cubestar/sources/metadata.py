@@ -5,10 +5,10 @@ holds only a quoted name (a marker), then a ``;`` header, then records. Fields
 are quoted with ``"``; a doubled quote is a literal quote, and ``;`` and line
 breaks inside quotes belong to the field.
 
-Each file arrives as one row (its whole text), so the parse is row-local: the
+Each file arrives as one row (its whole text), so the
 text is split into records with one regular expression, and sections, headers
-and problems are worked out with array functions on that row. No step
-shuffles, and files are parsed in parallel.
+and problems are worked out with windows over the records of a file. Files
+are parsed in parallel.
 """
 
 from __future__ import annotations

@@ -79,8 +79,9 @@ def test_required_values_counts_every_column(spark, base_dir):
     rows = {(r.table_name, r.column_name): r.violations for r in rep.collect()}
     assert len(rows) == 6 * 2 + 8
     assert rows[("fact", "fact_id")] == 0 and rows[("fact", "ingested_at")] == 0
-    nulls = s.fact_lines.where(F.col("TravelMotives").isNull()).count()
-    assert rows[("fact", "travel_motive_key")] >= nulls
+    nulls = s.fact_lines.where("TravelMotives is null or TravelMotives rlike '^\\\\s*$'").count()
+    assert rows[("fact", "travel_motive_key")] == nulls
+    assert all(n == 0 for (table, column), n in rows.items() if table != "fact" and column == "key")
 
 
 def test_schema_check(spark, base_dir):
