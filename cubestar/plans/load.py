@@ -24,8 +24,8 @@ from cubestar.plans.dimensions import current_members
 from cubestar.plans.quality import (
     all_members, line_problems, quarantine_of, run_counts, valid_lines, verdicts_of,
 )
-from cubestar.session import run_folder
-from cubestar.sinks.star_store import FACT, StarStore
+from cubestar.session import run_folder, stored
+from cubestar.sinks.star_store import FACT, StarStore, fact_schema
 from cubestar.sources import metadata as meta
 from cubestar.sources.tables import Sources
 from cubestar.spec import DIM_COLUMNS, DIM_TABLES, DIMENSIONS, FACT_COLUMNS, KEY_COLUMNS, MEASURE_COLUMNS, MEASURES, SECTIONS
@@ -87,10 +87,10 @@ class Delivery:
         return self._all_members
 
     def flagged(self) -> DataFrame:
-        """Every line with its problem flags, checked once and checkpointed: verdicts and
-        quarantine both read it, so the row-wise checks run a single time."""
+        """Every line with its problem flags, checked once and stored: verdicts read only
+        the flags of it, quarantine and batch the lines of their files."""
         if self._flagged is None:
-            self._flagged = line_problems(self.fact_lines, self.all_members()).checkpoint(eager=True)
+            self._flagged = stored(line_problems(self.fact_lines, self.all_members()), "flagged_lines")
         return self._flagged
 
     def verdicts(self) -> DataFrame:
@@ -102,13 +102,13 @@ class Delivery:
         return quarantine_of(self.flagged(), self.verdicts())
 
     def batch(self, verdicts: DataFrame | None = None) -> DataFrame:
-        """The batch of the load, checkpointed: its periods and its rows are both used.
+        """The batch of the load, stored: its periods and its rows are both used.
 
-        It starts from the checkpointed, flagged lines (which carry every raw
+        It starts from the stored, flagged lines (which carry every raw
         column), so the delivered lines are not read again.
         """
         v = verdicts if verdicts is not None else self.verdicts()
-        return fact_batch(self.flagged().select(*self.fact_lines.columns), v).checkpoint(eager=True)
+        return stored(fact_batch(self.flagged().select(*self.fact_lines.columns), v), "fact_batch")
 
 
 def _periods(batch: DataFrame) -> list[str]:
@@ -249,8 +249,8 @@ def fact_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_by_period(fact: DataFrame, path: str, periods: list[str] | None = None) -> None:
     """Write the fact table partitioned by period; with ``periods``, replace only those."""
     out = fact if periods is None else fact.where(F.col("period_key").isin(*periods))
-    (out.select(*FACT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period_key").parquet(path))
+    (out.select(*FACT_COLUMNS).hint("rebalance", "period_key").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("period_key").parquet(path))
 
 
 def fact_period_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -258,12 +258,12 @@ def fact_period_export(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Sources(spark, base_dir)
     store = seeded_store(spark, s)
     export = f"{store.root}/export"
-    export_by_period(s.fact_store, export)
     periods = upsert_facts(store, delivery_of(s).batch(), run_timestamp(None), store.new_run_id())
+    # Every period is written once: those the load left alone, then those it changed.
+    export_by_period(s.fact_store.where(~F.col("period_key").isin(*periods)), export)
     export_by_period(store.read_fact(periods), export, periods)
-    back = spark.read.parquet(export)
-    return back.groupBy(F.col("period_key").cast("string").alias("period_key")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    # The schema keeps period keys as text: '0099' must not come back as 99.
+    return spark.read.schema(fact_schema()).parquet(export).groupBy("period_key").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def etl_load_run(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw
 from cubestar.operators.joins import keep_members
 from cubestar.plans.cube_analytics import TOTAL, value_cells
 from cubestar.plans.deliveries import latest_values
-from cubestar.session import run_folder
+from cubestar.plans.quality import all_members, file_verdicts, valid_lines
+from cubestar.session import run_folder, stored
 from cubestar.sources.tables import Sources
 from cubestar.spec import RAW_MEASURE_COLUMNS
 
@@ -140,7 +141,9 @@ def impute(fact: DataFrame, lines: DataFrame, margins: DataFrame, min_support: i
 def suppressed_value_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted yearly figures, with an uncertainty, for suppressed or missing stored cells."""
     s = Sources(spark, base_dir)
-    return impute(s.fact_store, s.fact_lines, s.dim("dim_margins"))
+    # Figures of rejected files are no evidence.
+    verdicts = stored(file_verdicts(s.fact_lines, all_members(s.meta_files, s.dims())), "file_verdicts")
+    return impute(s.fact_store, valid_lines(s.fact_lines, verdicts), s.dim("dim_margins"))
 
 
 # ---------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from cubestar.functions.text import trim_ws
 from cubestar.functions.text import surrogate_key
 from cubestar.operators.clean import TRIMMED, clean_fact_lines, key_too_long, overflows, with_trimmed
 from cubestar.plans.dimensions import cleaned_members, current_members, stored_members
-from cubestar.session import run_folder
+from cubestar.session import run_folder, stored
 from cubestar.sources.tables import Sources
 from cubestar.spec import (
     DIM_TABLES, DIMENSIONS, FACT_STORE, KEY_COLUMNS, MEASURES, RAW_COLUMNS,
@@ -33,11 +33,11 @@ def all_members(meta_files: DataFrame, dims: dict[str, DataFrame], current: Data
     computed once and stored as Parquet, whose size the planner knows. ``current`` passes the current members
     when the caller has them already.
     """
-    stored = stored_members(dims).select("dimension", "key")
+    before = stored_members(dims).select("dimension", "key")
     batch = (current if current is not None else current_members(meta_files)).select("dimension", "key")
-    folder = run_folder(stored.sparkSession, "members")
-    stored.unionByName(batch).distinct().write.partitionBy("dimension").parquet(folder)
-    return stored.sparkSession.read.schema("key string, dimension string").parquet(folder).select("dimension", "key")
+    folder = run_folder(before.sparkSession, "members")
+    before.unionByName(batch).distinct().write.partitionBy("dimension").parquet(folder)
+    return before.sparkSession.read.schema("key string, dimension string").parquet(folder).select("dimension", "key")
 
 
 def _known_flags(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -106,16 +106,19 @@ def valid_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def quarantined_lines(lines: DataFrame, members: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Every line of every invalid file, unchanged, with the reasons found on that line."""
-    verdicts = verdicts if verdicts is not None else file_verdicts(lines, members)
+    # Verdicts are stored first, so the lines are read twice: to judge files, and to fetch the bad ones.
+    verdicts = verdicts if verdicts is not None else stored(file_verdicts(lines, members), "file_verdicts")
     bad = verdicts.where(~F.col("valid")).select("file_name")
-    return quarantine_of(line_problems(lines.join(bad, "file_name", "left_semi"), members),
-                         verdicts)
+    return _with_reasons(line_problems(lines.join(bad, "file_name", "left_semi"), members))
 
 
 def quarantine_of(p: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Quarantined lines from lines already flagged by ``line_problems``."""
     bad = verdicts.where(~F.col("valid")).select("file_name")
-    p = p.join(bad, "file_name", "left_semi")
+    return _with_reasons(p.join(bad, "file_name", "left_semi"))
+
+
+def _with_reasons(p: DataFrame) -> DataFrame:
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(F.col("null_key"), F.lit("null_key")), F.when(F.col("unknown_key"), F.lit("unknown_key")),
         F.when(F.col("long_key"), F.lit("key_too_long")), F.when(F.col("overflow"), F.lit("measure_overflow")))))
@@ -132,14 +135,17 @@ def fact_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_keys(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """(key column, trimmed key) pairs with no member, with their line and file counts."""
+    """(key column, trimmed key) pairs with no member, with their line and file counts.
+
+    Lines are counted per key and file before the join, so it sees no single lines.
+    """
     long = lines.select("file_name", F.explode(F.array(*[
         F.struct(F.lit(d.section).alias("key_column"), F.lit(d.table).alias("dimension"),
                  trim_ws(F.col(d.section)).alias("key")) for d in DIMENSIONS])).alias("k"))
-    long = long.select("file_name", "k.*").where(F.col("key").isNotNull())
-    orphans = long.join(members, ["dimension", "key"], "left_anti")
-    return orphans.groupBy("key_column", "key").agg(F.count(F.lit(1)).alias("lines"),
-                                                     F.countDistinct("file_name").alias("files"))
+    used = long.select("file_name", "k.*").where(F.col("key").isNotNull()).groupBy(
+        "key_column", "dimension", "key", "file_name").agg(F.count(F.lit(1)).alias("lines"))
+    orphans = used.join(members, ["dimension", "key"], "left_anti")
+    return orphans.groupBy("key_column", "key").agg(F.sum("lines").alias("lines"), F.count("file_name").alias("files"))
 
 
 def fact_orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the package expects. Timestamps are UTC; AQE re-plans
 # joins and coalesces small shuffles at run time; the planner may broadcast a
@@ -60,3 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and kept as Parquet: each later read takes only the columns it needs."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

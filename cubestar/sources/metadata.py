@@ -25,9 +25,7 @@ from cubestar.spec import SECTIONS
 RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+(?:"|\z))*+(?:\n|\z)'
 # A marker record: exactly one quoted name.
 MARKER_PATTERN = r'^"([^"]+)"$'
-# One field: quoted text (doubled quotes inside) or a run without separators,
-# starting at the beginning of the record or right after a separator.
-FIELD_PATTERN = r'(?<=^|;)(?:"[^"]*+(?:""[^"]*+)*+"|[^;]*+)'
+SEPARATOR = ";"
 BOM = "﻿"
 
 
@@ -35,9 +33,14 @@ def _strip_line_end(c: Column) -> Column:
     return F.regexp_replace(c, r"\r?\n$", "")
 
 
-def split_fields(record: Column) -> Column:
-    """The raw fields of a record (quotes kept)."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 0)
+def split_fields(record: Column, separator: str = SEPARATOR) -> Column:
+    """The raw fields of a record (quotes kept).
+
+    A field is quoted text (doubled quotes inside) or a run without separators, from the
+    beginning of the record or right after a separator. A separator is one character.
+    """
+    s = rf"\x{{{ord(separator):x}}}"
+    return F.regexp_extract_all(record, F.lit(rf'(?<=^|{s})(?:"[^"]*+(?:""[^"]*+)*+"|[^{s}]*+)'), 0)
 
 
 def unquote(field: Column) -> Column:
@@ -102,21 +105,23 @@ def section_index(meta_files: DataFrame) -> DataFrame:
                 .select("file_id", "record_no", "section", "is_header", "record"))
 
 
-def data_records(meta_files: DataFrame, sections: tuple[str, ...] | None = None) -> DataFrame:
+def data_records(meta_files: DataFrame, sections: tuple[str, ...] | None = None,
+                 separator: str = SEPARATOR) -> DataFrame:
     """Data records (not markers, not headers) with their split fields and header."""
     recs = metadata_records(meta_files)
     recs = recs.where(~F.col("is_marker") & ~F.col("is_header") & F.col("section").isNotNull())
     if sections is not None:
         recs = recs.where(F.col("section").isin(*sections))
     return recs.select("file_id", "file_name", "received_at", "record_no", "section", "record",
-                       split_fields(F.col("record")).alias("fields"),
-                       F.transform(split_fields(F.coalesce(F.col("header"), F.lit(""))),
+                       split_fields(F.col("record"), separator).alias("fields"),
+                       F.transform(split_fields(F.coalesce(F.col("header"), F.lit("")), separator),
                                    lambda h: trim_ws(F.coalesce(unquote(h), F.lit("")))).alias("header_fields"))
 
 
-def dimension_members(meta_files: DataFrame, sections: tuple[str, ...] = SECTIONS) -> DataFrame:
+def dimension_members(meta_files: DataFrame, sections: tuple[str, ...] = SECTIONS,
+                      separator: str = SEPARATOR) -> DataFrame:
     """One raw member row per data record of the dimension sections; values as written."""
-    d = data_records(meta_files, sections)
+    d = data_records(meta_files, sections, separator)
     return d.select("file_id", "record_no", "received_at", "section",
                     field_by_name(F.col("fields"), F.col("header_fields"), "Key").alias("key"),
                     field_by_name(F.col("fields"), F.col("header_fields"), "Title").alias("title"),

@@ -78,4 +78,3 @@ FACT_LINES = "fact_lines"
 FACT_STORE = "fact_store"
 
 # Header of a delivered fact file.
-FACT_FILE_HEADER = ";".join(RAW_COLUMNS)

@@ -215,6 +215,12 @@ def test_a_long_cycle_and_a_long_chain_take_few_rounds(spark):
     assert got[2, 301] == (0, 301, "root")
 
 
+def test_fields_may_have_another_separator(spark):
+    text = '"TravelModes"\r\nKey,Title,Description\r\n"A","one; or, two",""\r\nB,plain,\r\n'
+    got = meta.dimension_members(build_files(spark, [text]), separator=",").orderBy("record_no").collect()
+    assert [(r["key"], r["title"], r["description"]) for r in got] == [("A", "one; or, two", None), ("B", "plain", None)]
+
+
 def test_text_after_an_unclosed_quote_is_kept(spark):
     text = '"TravelModes"\r\n"Key";"Title";"Description"\r\n"A";"one";""\r\n"B";"tw o'  # made up: cut off in transfer
     files = spark.createDataFrame([(1, "m.csv", text)], "file_id long, file_name string, content string").withColumn(
