@@ -76,5 +76,3 @@ DIM_COLUMNS = ("key", "title", "description", "ingested_at")
 META_FILES = "meta_files"
 FACT_LINES = "fact_lines"
 FACT_STORE = "fact_store"
-
-# Header of a delivered fact file.
