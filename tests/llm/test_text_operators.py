@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -166,6 +168,32 @@ def test_texts_like_the_target_score_lower(spark):
     assert found[99]["n_tokens"] == 0 and found[99]["score"] is None
 
 
+def test_scores_count_every_word_and_pair_by_itself(spark):
+    many = " ".join(f"w{i}" for i in range(150_000))  # far more different words than a small table of counts holds
+    texts = {1: "w7 w8 w9 w7", 2: "w7 w8 rare", 3: many, 4: "w149999 w3 W4", 5: "rare w7 w8", 6: "", None: "w3 w4 alone"}
+    good = {1, 3, 5}
+    split = {i: t.lower().split() for i, t in texts.items()}
+    vocabulary = len({w for words in split.values() for w in words})
+
+    def loss(own, model):
+        words = Counter(w for i in model - {own} for w in split[i])
+        pairs = Counter(p for i in model - {own} for p in itertools.pairwise(split[i]))
+        out = 0.0
+        for before, word in zip([None, *split[own]], split[own]):
+            share = (words[word] + 1) / (words.total() + vocabulary)
+            after = min(pairs[before, word] / words[before], 1) if words[before] else share
+            out -= math.log((share + after) / 2)
+        return out / len(split[own])
+
+    docs = spark.createDataFrame([(i, t, i in good) for i, t in texts.items()], "doc_id long, text string, good boolean")
+    named = spark.createDataFrame([(1,), (3,), (3,), (5,), (77,), (None,)], "doc_id long")
+    for found in (by_id(domain_score.score(docs, "good")), by_id(domain_score.score_by_ids(docs, named))):
+        assert set(found) == set(texts) and found[6]["score"] is None
+        for i in set(texts) - {6}:
+            assert found[i]["background_loss"] == pytest.approx(loss(i, set(texts)))
+            assert found[i]["target_loss"] == pytest.approx(loss(i, good))
+
+
 @pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES], ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_stages_take_odd_and_empty_tables(spark, docs, stage):
     assert stage(spark, docs.limit(0), "").count() == 0
