@@ -98,7 +98,7 @@ def groups(classes: DataFrame) -> DataFrame:
     same members as one of an earlier run are left out.
     """
     steps = classes.select(F.xxhash64("class").alias("member"), "class", F.posexplode("keys").alias("step", "group"))
-    sizes = steps.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.shiftright("member", 8)).alias("members"),
+    sizes = steps.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor("member").alias("members"),
                                        F.min("step").alias("step")).filter("n > 1")
     folder = run_folder(classes.sparkSession, "set-join-groups")
     sizes.write.parquet(folder)

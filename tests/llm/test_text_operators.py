@@ -101,6 +101,14 @@ def test_set_join_equals_all_pairs(spark):
     assert got[18]["class_id"] == 18 and got[19]["class_id"] == 19 and got[21]["class_id"] == 20
 
 
+def test_groups_of_very_many_members_are_told_apart(spark):
+    member = F.col("id").cast("string")
+    classes = (spark.range(400_000).filter(F.xxhash64(member) > 0)  # these add up to more than 64 bits hold
+               .select(member.alias("class"), F.array(*map(F.lit, range(1, 6)), F.when(F.col("id") < 300_000, 6).otherwise(7))
+                       .cast("array<long>").alias("keys")))
+    assert {r["group"] for r in set_join.groups(classes).select("group").distinct().collect()} == {3, 6, 7}
+
+
 def test_quality_counts(docs):
     found = by_id(fertility.judge(docs))
     assert found[0]["n_words"] == 0 and found[0]["base_failed"] and not found[0]["kept"]
