@@ -5,19 +5,24 @@ paragraphs. It learns from notice templates in many damaged forms and from parag
 the corpus itself. How sure it must be is calibrated on corpus paragraphs it has not seen,
 so that at most a set share of ordinary text passes; all below is unknown. What passes
 is compared with the templates of its family: enough of a template's word pairs must be
-there. Lines without any of the words that such a match needs are left out beforehand.
+there. A notice may be wrapped over several lines, so neighbouring lines are also judged
+together. Lines far from any of the words that such a match needs are left out beforehand.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from cubestar.session import checkpoint_root
 from cubestar.sources.tables import read_table
@@ -28,6 +33,8 @@ SAMPLE = 6000  # corpus paragraphs to learn and calibrate from, about
 VARIANTS = 40  # damaged forms of each template
 FALSE_ALARMS = 0.001
 LEAST_OVERLAP = 0.6
+MOST_LINES = 6  # that one notice is wrapped over; the longest template fills them at 30 characters a line
+BATCH = 1000
 
 # Opening words and short notices of well-known public licences, by family.
 TEMPLATES = {
@@ -82,6 +89,72 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "text"))
 
 
+def batches_of(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    part: list[dict] = []
+    for row in rows:
+        part.append(row)
+        if len(part) == BATCH:
+            yield pa.RecordBatch.from_pylist(part, schema)
+            part = []
+    yield pa.RecordBatch.from_pylist(part, schema)
+
+
+PLACE = {"row": pa.int64(), "paragraph": pa.int32(), "n_lines": pa.int32(), "text": pa.string()}
+
+
+def passages(docs: DataFrame, words: list[str]) -> DataFrame:
+    """Every line and every few neighbouring lines that hold one of ``words``.
+
+    (doc_id, row, paragraph, n_lines, text): ``row`` tells apart rows of ``docs``,
+    ``paragraph`` is the number of the first line. Blank lines part passages; comment marks
+    before a line may stay, as they hold no word.
+    """
+    telling = re.compile("|".join(map(re.escape, words)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema([batch.schema.field("doc_id"), *PLACE.items()])
+            yield from batches_of((found for doc in batch.to_pylist() for found in cut(doc)), schema)
+
+    def cut(doc: dict) -> Iterator[dict]:
+        lines = re.split(r"\r?\n", doc["text"])
+        hits = [bool(telling.search(line.lower())) for line in lines]
+        bare = [not re.search(r"\w", line) for line in lines]
+        for start in range(len(lines)):
+            for stop in range(start + 1, min(start + MOST_LINES, len(lines)) + 1):
+                if bare[stop - 1]:
+                    break
+                if any(hits[start:stop]):
+                    yield doc | {"paragraph": start, "n_lines": stop - start, "text": "\n".join(lines[start:stop])}
+
+    own = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("row long, paragraph int, n_lines int, text string")])
+    return (docs.filter(may_hold_notice(F.col("text"), words)).select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+            .mapInArrow(run, own))
+
+
+def without_overlaps(found: DataFrame) -> DataFrame:
+    """The passages nearest to a template, the shortest first, that share no line.
+
+    The passages of a row of the corpus must follow one another, as ``passages`` gives them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is not None:
+            rows = (row for batch in (part for some in ([first], batches) for part in some) for row in batch.to_pylist())
+            yield from batches_of((x for _, same in groupby(rows, lambda r: r["row"]) for x in choose(list(same))), first.schema)
+
+    def choose(same: list[dict]) -> Iterator[dict]:
+        taken: set[int] = set()
+        for row in sorted(same, key=lambda r: (-r["overlap"], r["n_lines"], r["paragraph"])):
+            lines = range(row["paragraph"], row["paragraph"] + row["n_lines"])
+            if taken.isdisjoint(lines):
+                taken.update(lines)
+                yield row
+
+    return found.mapInArrow(run, found.schema)
+
+
 def templates(spark: SparkSession) -> DataFrame:
     notices = [F.struct(F.lit(family).alias("family"), F.lit(text).alias("template"))
                for family, texts in TEMPLATES.items() for text in texts]
@@ -124,12 +197,19 @@ def overlap(ngrams: Column, pairs: list[list[str]]) -> Column:
     return F.greatest(F.lit(0.0), *[F.size(F.array_intersect(ngrams, F.lit(p))) / len(p) for p in pairs])
 
 
+def is_part(ngrams: Column, pairs: list[list[str]]) -> Column:
+    """Whether most of the paragraph's word pairs stand in one template, as in a line of a wrapped notice."""
+    own = F.size(F.filter(ngrams, lambda x: x.contains(" ")))
+    return F.greatest(F.lit(0), *[F.size(F.array_intersect(ngrams, F.lit(p))) for p in pairs]) > own / 2
+
+
 def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineModel, list[str], float]:
     """The classifier, its classes in order, and the probability a notice must reach.
 
     Learns from ``VARIANTS`` forms of every template, each lacking about a fifth of its
     words, and from about ``SAMPLE`` corpus paragraphs picked by a hash of their place;
-    sampled paragraphs that hold most of a template are left out as possible notices.
+    sampled paragraphs that hold most of a template, or are part of one, are left out as
+    possible notices.
     The rows to learn from are few at any corpus size, so one task holds them.
     """
     spark = docs.sparkSession
@@ -144,7 +224,8 @@ def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineM
     place = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(1 << 40))
     sampled = with_ngrams(paragraphs(docs).filter(place < int(min(1.0, SAMPLE / total) * (1 << 40)))
                           .withColumn("learn", F.pmod(place, F.lit(2)) == 0))
-    ordinary = (sampled.filter(overlap(F.col("ngrams"), [p for family in pairs.values() for p in family]) < LEAST_OVERLAP)
+    every = [p for family in pairs.values() for p in family]
+    ordinary = (sampled.filter((overlap(F.col("ngrams"), every) < LEAST_OVERLAP) & ~is_part(F.col("ngrams"), every))
                 .select("ngrams", F.lit(0.0).alias("label"), "learn"))
     rows = damaged.unionByName(ordinary).checkpoint().coalesce(1).cache()
     model = Pipeline(stages=[
@@ -157,8 +238,8 @@ def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineM
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
-    """One row per licence notice in ``docs``: doc_id, paragraph, family, probability,
-    overlap with the nearest template, and the paragraph's text.
+    """One row per licence notice in ``docs``: doc_id, paragraph (the number of its first
+    line), family, probability, overlap with the nearest template, and the notice's lines.
 
     A null or empty text has no paragraphs, so no rows. Repeated rows are reported as
     often as they occur; an empty table gives an empty result; other columns are not read.
@@ -169,15 +250,14 @@ def find_notices(docs: DataFrame) -> DataFrame:
     model, names, least = train(docs, pairs)
     chance = vector_to_array("probability")
     families = F.slice("chance", 2, len(names) - 1)
-    words = telling_words(pairs)
-    lines = paragraphs(docs.filter(may_hold_notice(F.col("text"), words))).filter(may_hold_notice(F.col("text"), words))
-    likely = (model.transform(with_ngrams(lines)).withColumn("chance", chance)
+    likely = (model.transform(with_ngrams(passages(docs, telling_words(pairs)))).withColumn("chance", chance)
               .filter(1 - F.element_at("chance", 1) >= least)
               .withColumn("best", F.array_max(families))
               .withColumn("family", F.element_at(F.lit(names[1:]), F.array_position(families, F.col("best")).cast("int"))))
     shared = F.coalesce(*[F.when(F.col("family") == family, overlap(F.col("ngrams"), p)) for family, p in pairs.items()])
-    return (likely.withColumn("overlap", shared).filter(F.col("overlap") >= LEAST_OVERLAP)
-            .select("doc_id", "paragraph", "family", F.col("best").alias("probability"), "overlap", "text"))
+    found = (likely.withColumn("overlap", shared).filter(F.col("overlap") >= LEAST_OVERLAP)
+             .select("doc_id", "row", "paragraph", "n_lines", "family", F.col("best").alias("probability"), "overlap", "text"))
+    return without_overlaps(found).drop("row", "n_lines")
 
 
 def scan_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import os
+import textwrap
 import zlib
 from collections import Counter
 
@@ -153,6 +154,21 @@ def test_licence_notices_are_found(spark, docs):
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [(100, 1, "mit")]
 
 
+def test_wrapped_notices_are_found(spark):
+    marks = ("", "# ", " * ", "// ")
+    notices = [(family, text) for family, texts in licenses.TEMPLATES.items() for text in texts]
+    rows = [(i, "\n".join([PROSE[0], "", *(marks[i % 4] + line for line in textwrap.wrap(text, 40)), PROSE[1]]))
+            for i, (_, text) in enumerate(notices)]
+    # the opening of a real notice as it stands in source files
+    rows.append((99, "# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+                     "# of this software and associated documentation files (the \"Software\"), to deal\n"
+                     "# in the Software without restriction, including without limitation the rights\n"))
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    known = [(r["doc_id"], r["family"]) for r in found if r["family"] != "unknown"]
+    assert set(known) ^ {*((i, family) for i, (family, _) in enumerate(notices)), (99, "mit")} == set()
+    assert len(known) == len(rows)
+
+
 def test_no_damaged_notice_is_left_out_before_the_classifier(spark):
     pairs = licenses.template_pairs(spark)
     words = licenses.telling_words(pairs)
