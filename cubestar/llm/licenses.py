@@ -3,10 +3,11 @@
 A logistic regression on word n-grams tells licence families from ordinary
 paragraphs. It learns from notice templates in many damaged forms and from paragraphs of
 the corpus itself. How sure it must be is calibrated on corpus paragraphs it has not seen,
-so that at most a set share of ordinary text passes; all below is unknown. What passes
-is compared with the templates of its family: enough of a template's word pairs must be
-there. A notice may be wrapped over several lines, so neighbouring lines are also judged
-together. Lines far from any of the words that such a match needs are left out beforehand.
+so that at most a set share of ordinary text passes. What passes is compared with the
+templates of its family: if enough of a template's word pairs are there, the family is
+confirmed. A notice that no template confirms is reported as of unknown family if it
+holds a word that licences use. A notice may be wrapped over several lines, so neighbouring lines are also judged
+together. Lines far from any such word, and from those that a match needs, are left out beforehand.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from cubestar.session import checkpoint_root
 from cubestar.sources.tables import read_table
 
-ORDINARY = "none"
+ORDINARY, UNKNOWN = "none", "unknown"
+# Of these a notice of any licence holds one, whatever its family.
+LICENCE_WORDS = ["licens", "licenc", "copyright", "copyleft", "public domain", "redistribut", "permission", "permitted",
+                 "rights reserved", "all rights", "creative commons"]
 LEAST_SEEN = 5  # rows that a word or pair must occur in to be a feature
 SAMPLE = 6000  # corpus paragraphs to learn and calibrate from, about
 VARIANTS = 40  # damaged forms of each template
@@ -135,6 +139,8 @@ def passages(docs: DataFrame, words: list[str]) -> DataFrame:
 def without_overlaps(found: DataFrame) -> DataFrame:
     """The passages nearest to a template, the shortest first, that share no line.
 
+    Those of unknown family come last, the likeliest first.
+
     The passages of a row of the corpus must follow one another, as ``passages`` gives them.
     """
 
@@ -146,7 +152,8 @@ def without_overlaps(found: DataFrame) -> DataFrame:
 
     def choose(same: list[dict]) -> Iterator[dict]:
         taken: set[int] = set()
-        for row in sorted(same, key=lambda r: (-r["overlap"], r["n_lines"], r["paragraph"])):
+        for row in sorted(same, key=lambda r: (r["family"] == UNKNOWN, -r["probability" if r["family"] == UNKNOWN else "overlap"],
+                                               r["n_lines"], r["paragraph"])):
             lines = range(row["paragraph"], row["paragraph"] + row["n_lines"])
             if taken.isdisjoint(lines):
                 taken.update(lines)
@@ -197,10 +204,10 @@ def overlap(ngrams: Column, pairs: list[list[str]]) -> Column:
     return F.greatest(F.lit(0.0), *[F.size(F.array_intersect(ngrams, F.lit(p))) / len(p) for p in pairs])
 
 
-def is_part(ngrams: Column, pairs: list[list[str]]) -> Column:
-    """Whether most of the paragraph's word pairs stand in one template, as in a line of a wrapped notice."""
+def is_part(ngrams: Column, pairs: list[list[str]], share: float) -> Column:
+    """Whether more than a share of the paragraph's word pairs stand in one template."""
     own = F.size(F.filter(ngrams, lambda x: x.contains(" ")))
-    return F.greatest(F.lit(0), *[F.size(F.array_intersect(ngrams, F.lit(p))) for p in pairs]) > own / 2
+    return F.greatest(F.lit(0), *[F.size(F.array_intersect(ngrams, F.lit(p))) for p in pairs]) > own * share
 
 
 def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineModel, list[str], float]:
@@ -208,8 +215,8 @@ def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineM
 
     Learns from ``VARIANTS`` forms of every template, each lacking about a fifth of its
     words, and from about ``SAMPLE`` corpus paragraphs picked by a hash of their place;
-    sampled paragraphs that hold most of a template, or are part of one, are left out as
-    possible notices.
+    sampled paragraphs that hold most of a template, are part of one, or read like one with
+    another licence's name are left out as possible notices.
     The rows to learn from are few at any corpus size, so one task holds them.
     """
     spark = docs.sparkSession
@@ -225,7 +232,9 @@ def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineM
     sampled = with_ngrams(paragraphs(docs).filter(place < int(min(1.0, SAMPLE / total) * (1 << 40)))
                           .withColumn("learn", F.pmod(place, F.lit(2)) == 0))
     every = [p for family in pairs.values() for p in family]
-    ordinary = (sampled.filter((overlap(F.col("ngrams"), every) < LEAST_OVERLAP) & ~is_part(F.col("ngrams"), every))
+    part = is_part(F.col("ngrams"), every, 0.5)  # as a line of a wrapped notice is
+    other = may_hold_notice(F.col("text"), LICENCE_WORDS) & is_part(F.col("ngrams"), every, 0.25)
+    ordinary = (sampled.filter((overlap(F.col("ngrams"), every) < LEAST_OVERLAP) & ~part & ~other)
                 .select("ngrams", F.lit(0.0).alias("label"), "learn"))
     rows = damaged.unionByName(ordinary).checkpoint().coalesce(1).cache()
     model = Pipeline(stages=[
@@ -239,7 +248,8 @@ def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineM
 
 def find_notices(docs: DataFrame) -> DataFrame:
     """One row per licence notice in ``docs``: doc_id, paragraph (the number of its first
-    line), family, probability, overlap with the nearest template, and the notice's lines.
+    line), family ("unknown" if no template confirms it), probability of the likeliest
+    family, overlap with that family's nearest template, and the notice's lines.
 
     A null or empty text has no paragraphs, so no rows. Repeated rows are reported as
     often as they occur; an empty table gives an empty result; other columns are not read.
@@ -250,12 +260,14 @@ def find_notices(docs: DataFrame) -> DataFrame:
     model, names, least = train(docs, pairs)
     chance = vector_to_array("probability")
     families = F.slice("chance", 2, len(names) - 1)
-    likely = (model.transform(with_ngrams(passages(docs, telling_words(pairs)))).withColumn("chance", chance)
+    likely = (model.transform(with_ngrams(passages(docs, telling_words(pairs) + LICENCE_WORDS))).withColumn("chance", chance)
               .filter(1 - F.element_at("chance", 1) >= least)
               .withColumn("best", F.array_max(families))
               .withColumn("family", F.element_at(F.lit(names[1:]), F.array_position(families, F.col("best")).cast("int"))))
     shared = F.coalesce(*[F.when(F.col("family") == family, overlap(F.col("ngrams"), p)) for family, p in pairs.items()])
-    found = (likely.withColumn("overlap", shared).filter(F.col("overlap") >= LEAST_OVERLAP)
+    confirmed = F.col("overlap") >= LEAST_OVERLAP
+    found = (likely.withColumn("overlap", shared).filter(confirmed | may_hold_notice(F.col("text"), LICENCE_WORDS))
+             .withColumn("family", F.when(confirmed, F.col("family")).otherwise(UNKNOWN))
              .select("doc_id", "row", "paragraph", "n_lines", "family", F.col("best").alias("probability"), "overlap", "text"))
     return without_overlaps(found).drop("row", "n_lines")
 

@@ -169,6 +169,16 @@ def test_wrapped_notices_are_found(spark):
     assert len(known) == len(rows)
 
 
+def test_notices_of_other_licences_are_unknown(spark, docs):
+    others = ["Licensed under the Eclipse Public License 2.0.", "Released under the Zlib License.",
+              "This program is licensed under the European Union\nPublic Licence, version 1.2."]
+    rows = [(100 + i, f"{PROSE[0]}\n{notice}\n{PROSE[1]}") for i, notice in enumerate(others)]
+    rows.append((200, f"{PROSE[0]}\nHer driving licence was in the other bag that morning.\n{PROSE[1]}"))
+    notices = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licenses.find_notices(docs.select("doc_id", "text").union(notices)).collect()
+    assert {(r["doc_id"], r["family"]) for r in found} == {(100 + i, "unknown") for i in range(len(others))}
+
+
 def test_no_damaged_notice_is_left_out_before_the_classifier(spark):
     pairs = licenses.template_pairs(spark)
     words = licenses.telling_words(pairs)
