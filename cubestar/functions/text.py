@@ -54,10 +54,19 @@ def parse_number(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def exact_decimal(t: Column) -> Column:
+    """The decimal that a text of ``NUMBER_PATTERN`` spells; null beyond 20 digits before the point.
+
+    Fraction digits after the 18th are cut, not rounded away, so that rounding the result to
+    fewer places rounds the number once.
+    """
+    return F.regexp_replace(t, r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
+
+
 def parse_decimal(c: Column | str) -> Column:
-    """The exact decimal a trimmed number spells, with 18 fractional digits."""
+    """The exact decimal that a number spells, null for anything else."""
     t = trim_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
+    return F.when(t.rlike(NUMBER_PATTERN), exact_decimal(t))
 
 
 def surrogate_key(*keys: Column) -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubestar.functions.text import (
-    DIMENSION_NULL_TOKENS, NUMBER_PATTERN, null_if_in, parse_decimal, parse_number,
-    surrogate_key, trim_ws,
+    DIMENSION_NULL_TOKENS, NUMBER_PATTERN, exact_decimal, null_if_in, parse_decimal, surrogate_key, trim_ws,
 )
 from cubestar.spec import DIMENSIONS, KEY_COLUMNS, KEY_MAX_CHARS, MEASURES, SECTION_TO_TABLE
 
 # Order of a delivery: the last line by these columns is the current one.
 DELIVERY_ORDER = ("received_at", "file_name", "line_no")
+# The same as one column of a stored fact: the line that its figures come from.
+SOURCE = "_source"
 
 
 def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
@@ -41,8 +42,8 @@ def number_of(trimmed: Column) -> Column:
 
 
 def exact_of(trimmed: Column) -> Column:
-    """The exact decimal an already trimmed text spells (18 fractional digits), or null."""
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("decimal(38,18)"))
+    """The exact decimal an already trimmed text spells, or null."""
+    return F.when(trimmed.rlike(NUMBER_PATTERN), exact_decimal(trimmed))
 
 
 def trimmed_keys(lines: DataFrame) -> list[Column]:
@@ -75,6 +76,17 @@ def clean_fact_lines(lines: DataFrame, run_ts: dt.datetime | None = None,
     return t.select(*cols)
 
 
+def stored_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw fact lines with their stored keys and measures, and in ``_source`` where they come from.
+
+    Measures are the exact numbers that the text spells, rounded half up into their stored
+    types. Of several lines of a cell, the one with the greatest ``_source`` was delivered last.
+    """
+    return lines.select(fact_id_of_raw().alias("fact_id"), *trimmed_keys(lines),
+                        *[stored_measure(m, parse_decimal(F.col(m.raw))).alias(m.name) for m in MEASURES],
+                        F.struct(*DELIVERY_ORDER).alias(SOURCE), *keep)
+
+
 def all_keys_present() -> Column:
     out = F.lit(True)
     for k in KEY_COLUMNS:

@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 
 def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
     """One row per ``key``: the one with the greatest ``order`` (a reducible max over a struct)."""
-    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])).alias("_last")
+    last = F.max(F.struct(*order, *[c for c in cols if c not in order])).alias("_last")
     g = df.groupBy(key).agg(last)
     return g.select(key, *[F.col(f"_last.{c}").alias(c) for c in cols])
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, update: list[str], keep: list[str],
-           stamp: tuple[str, Column] | None = None) -> DataFrame:
+           stamp: tuple[str, Column] | None = None, newer_by: str | None = None) -> DataFrame:
     """Rows of ``target`` with ``batch`` upserted by ``key``.
 
     ``update`` columns take the batch value for keys in the batch; ``keep``
     columns keep the stored value when the key is stored and take the batch
     value on insert. ``stamp`` (name, value) is set on every row written by
-    the batch and kept elsewhere.
+    the batch and kept elsewhere. With ``newer_by`` (one of ``update``), a stored row that is
+    ahead of the batch's row in that column stays as it is.
     """
     cols = update + keep
     b = batch.select(key, *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_in_batch"))
@@ -35,6 +36,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, update: list[str], kee
                       F.lit(True).alias("_stored"))
     j = t.join(b, key, "full_outer")
     in_batch = F.col("_in_batch").isNotNull()
+    if newer_by:
+        in_batch = in_batch & ~F.coalesce(F.col(f"_t_{newer_by}") > F.col(f"_b_{newer_by}"), F.lit(False))
     stored = F.col("_stored").isNotNull()
     out = [F.col(key)]
     for c in update:
@@ -48,7 +51,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, update: list[str], kee
 
 def change_kinds(target: DataFrame, batch: DataFrame, key: str, compare: list[str]) -> DataFrame:
     """Each batch key as 'inserted', 'updated' or 'unchanged' against the target (null equals null)."""
-    b = batch.select(key, F.struct(*[F.col(c) for c in compare]).alias("_new"))
+    b = batch.select(*[c for c in batch.columns if c not in compare], F.struct(*[F.col(c) for c in compare]).alias("_new"))
     t = target.select(key, F.struct(*[F.col(c) for c in compare]).alias("_old"), F.lit(True).alias("_stored"))
     j = b.join(t, key, "left")
     kind = (F.when(F.col("_stored").isNull(), "inserted")

@@ -183,11 +183,12 @@ def year_over_year(fact: DataFrame) -> DataFrame:
     """Each cell's yearly trips next to the same series one year earlier.
 
     A window over a series holds one row per period, and the frame takes the
-    row whose year is exactly one less (a gap in the years gives null).
+    row whose year is exactly one less (a gap in the years gives null). A period key that
+    begins with no year has no earlier year either.
     """
     f = fact.withColumn("_year", _year_of(F.col("period_key")))
     w = Window.partitionBy(*SERIES).orderBy("_year").rangeBetween(-1, -1)
-    prev = F.max("trips_yearly").over(w)
+    prev = F.when(F.col("_year").isNotNull(), F.max("trips_yearly").over(w))
     return f.select("fact_id", "period_key", "trips_yearly", prev.alias("prev_trips_yearly"),
                     (F.col("trips_yearly") - prev).cast("decimal(13,2)").alias("change"))
 

@@ -38,9 +38,9 @@ def _trimmed_field(name: str) -> Column:
     return F.when(v != "", v)
 
 
-def data_properties(meta_files: DataFrame) -> DataFrame:
+def data_properties(meta_files: DataFrame, separator: str = meta.SEPARATOR) -> DataFrame:
     """The DataProperties section as a typed table, one row per record per file."""
-    d = meta.data_records(meta_files, ("DataProperties",))
+    d = meta.data_records(meta_files, ("DataProperties",), separator)
     cols = [F.col("file_id")]
     for field, name, cast in PROPERTY_FIELDS:
         v = _trimmed_field(field)
@@ -53,9 +53,9 @@ def metadata_data_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     return data_properties(Sources(spark, base_dir).meta_files)
 
 
-def table_infos(meta_files: DataFrame) -> DataFrame:
+def table_infos(meta_files: DataFrame, separator: str = meta.SEPARATOR) -> DataFrame:
     """The first TableInfos record of each file, its long description intact."""
-    d = meta.data_records(meta_files, ("TableInfos",))
+    d = meta.data_records(meta_files, ("TableInfos",), separator)
     first = d.groupBy("file_id").agg(F.min(F.struct("record_no", "fields", "header_fields")).alias("r"))
     fields, header = F.col("r.fields"), F.col("r.header_fields")
     desc = meta.field_by_name(fields, header, "Description")
@@ -75,7 +75,8 @@ def metadata_table_infos(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_infos(Sources(spark, base_dir).meta_files)
 
 
-def section_problems(meta_files: DataFrame, required: tuple[str, ...] = SECTIONS) -> DataFrame:
+def section_problems(meta_files: DataFrame, required: tuple[str, ...] = SECTIONS,
+                     separator: str = meta.SEPARATOR) -> DataFrame:
     """Missing or repeated sections, records with surplus fields, sections without a header."""
     recs = meta.metadata_records(meta_files)
     missing = meta.missing_sections(meta_files, required).select(
@@ -84,7 +85,7 @@ def section_problems(meta_files: DataFrame, required: tuple[str, ...] = SECTIONS
         "file_id", "section", F.lit("repeated_section").alias("problem"), "record_no")
     no_header = recs.where(F.col("is_marker") & F.col("no_header")).select(
         "file_id", "section", F.lit("no_header").alias("problem"), F.lit(None).cast("int").alias("record_no"))
-    data = meta.data_records(meta_files)
+    data = meta.data_records(meta_files, separator=separator)
     surplus = data.where(F.size("fields") > F.size("header_fields")).select(
         "file_id", "section", F.lit("field_count").alias("problem"), "record_no")
     return missing.unionByName(repeated).unionByName(no_header).unionByName(surplus)
@@ -99,9 +100,9 @@ def metadata_section_problems(spark: SparkSession, base_dir: str) -> DataFrame:
 # Members
 
 
-def cleaned_members(meta_files: DataFrame) -> DataFrame:
+def cleaned_members(meta_files: DataFrame, separator: str = meta.SEPARATOR) -> DataFrame:
     """Member rows of every file, trimmed and with null tokens nulled (null keys kept)."""
-    m = meta.dimension_members(meta_files)
+    m = meta.dimension_members(meta_files, separator=separator)
     return m.select(section_to_table(F.col("section")).alias("dimension"),
                     clean_member_text(F.col("key")).alias("key"),
                     clean_member_text(F.col("title")).alias("title"),
@@ -109,9 +110,9 @@ def cleaned_members(meta_files: DataFrame) -> DataFrame:
                     "file_id", "received_at", "record_no")
 
 
-def current_members(meta_files: DataFrame) -> DataFrame:
+def current_members(meta_files: DataFrame, separator: str = meta.SEPARATOR) -> DataFrame:
     """One current version per (dimension, key): the latest file by arrival, then id, then record."""
-    m = cleaned_members(meta_files).where(F.col("key").isNotNull())
+    m = cleaned_members(meta_files, separator).where(F.col("key").isNotNull())
     last = F.max(F.struct("received_at", "file_id", "record_no", "title", "description")).alias("v")
     g = m.groupBy("dimension", "key").agg(last)
     return g.select("dimension", "key", F.col("v.title").alias("title"),
@@ -123,9 +124,9 @@ def dimension_members_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_members(Sources(spark, base_dir).meta_files)
 
 
-def repeated_keys(meta_files: DataFrame) -> DataFrame:
+def repeated_keys(meta_files: DataFrame, separator: str = meta.SEPARATOR) -> DataFrame:
     """Keys occurring in two or more records of one section of one file."""
-    m = meta.dimension_members(meta_files).select("file_id", "section", trim_ws(F.col("key")).alias("key"))
+    m = meta.dimension_members(meta_files, separator=separator).select("file_id", "section", trim_ws(F.col("key")).alias("key"))
     g = m.where(F.col("key").isNotNull()).groupBy("file_id", "section", "key").agg(
         F.count(F.lit(1)).alias("occurrences"))
     return g.where(F.col("occurrences") >= 2)
@@ -136,9 +137,9 @@ def dimension_key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_keys(Sources(spark, base_dir).meta_files)
 
 
-def member_history(meta_files: DataFrame) -> DataFrame:
+def member_history(meta_files: DataFrame, separator: str = meta.SEPARATOR) -> DataFrame:
     """Validity intervals of every member: a new row only when title or description changes."""
-    m = cleaned_members(meta_files).where(F.col("key").isNotNull())
+    m = cleaned_members(meta_files, separator).where(F.col("key").isNotNull())
     w = Window.partitionBy("dimension", "key").orderBy("received_at", "file_id", "record_no")
     content = F.struct("title", "description")
     prev = F.lag(content).over(w)

@@ -1,34 +1,32 @@
 """The load job: dimensions and facts from a delivery into the stored star.
 
 Steps, in order: parse and clean the metadata members; clean and validate the
-fact files; check everything before any write; quarantine rejected files;
-upsert the six dimensions; upsert the fact table (only the periods the batch
-touches); record rows submitted per table. Every write is committed whole
-(see ``StarStore``), so a run stopped at any point and started again ends as
-one complete run, and a second run on the same input changes only
-``ingested_at``.
+fact files; check everything before any write; write, each to a new folder, the
+lines of rejected files, the six dimensions, the fact table (only the periods
+the batch touches) and the run's log; make all of it visible in one commit (see
+``StarStore``). So a run stopped at any point and started again ends as one
+complete run, and a second run on the same input changes only ``ingested_at``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubestar.functions.text import parse_decimal, trim_ws
-from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw, run_timestamp, stored_measure
+from cubestar.operators.clean import SOURCE, run_timestamp, stored_lines
 from cubestar.operators.upsert import change_kinds, latest_per_key, upsert
 from cubestar.plans.dimensions import current_members
 from cubestar.plans.quality import (
-    all_members, line_problems, quarantine_of, run_counts, valid_lines, verdicts_of,
+    FILE, all_members, line_problems, member_lengths, quarantine_of, run_counts, valid_lines, verdicts_of,
 )
 from cubestar.session import run_folder, stored
-from cubestar.sinks.star_store import FACT, StarStore, fact_schema
+from cubestar.sinks.star_store import FACT, Change, StarStore, fact_schema
 from cubestar.sources import metadata as meta
 from cubestar.sources.tables import Sources
-from cubestar.spec import DIM_COLUMNS, DIM_TABLES, DIMENSIONS, FACT_COLUMNS, KEY_COLUMNS, MEASURE_COLUMNS, MEASURES, SECTIONS
+from cubestar.spec import DIM_COLUMNS, DIM_TABLES, FACT_COLUMNS, KEY_COLUMNS, MEASURE_COLUMNS, RAW_COLUMNS, SECTIONS
 
 
 class LoadRejected(Exception):
@@ -39,25 +37,27 @@ class LoadStopped(Exception):
     """The run was stopped on request at a named stage (used to rehearse restarts)."""
 
 
-STAGES = ("validated", "dimensions_written", "fact_staged", "fact_committed")
+STAGES = ("validated", "dimensions_written", "fact_written", "committed")
+
+# A delivery is a file name together with its time of arrival: a name may come again.
+DELIVERY = ("file_name", "received_at")
+QUARANTINE = "quarantine"
+LOAD_LOG = "_load_log"
+LOAD_LOG_SCHEMA = "file_name string, received_at timestamp, valid boolean, lines bigint"
+QUARANTINE_SCHEMA = ("line_id bigint, file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
+                     + ", reasons array<string>, received_at timestamp")
+WITHDRAWN = "_withdrawn"
+WITHDRAWN_SCHEMA = "file_name string, received_at timestamp"
 
 
 # ---------------------------------------------------------------------------
 # Batches
 
 
-def fact_batch(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Lines of valid files in the stored shape, the last delivered line per fact_id.
-
-    Measures are the exact numbers the text spells, rounded half up into their
-    stored decimal types.
-    """
-    ok = valid_lines(lines, verdicts)
-    rows = ok.select(fact_id_of_raw().alias("fact_id"),
-                     *[trim_ws(F.col(d.section)).alias(d.fact_key) for d in DIMENSIONS],
-                     *[stored_measure(m, parse_decimal(F.col(m.raw))).alias(m.name) for m in MEASURES],
-                     *DELIVERY_ORDER)
-    return latest_per_key(rows, "fact_id", list(DELIVERY_ORDER), list(KEY_COLUMNS + MEASURE_COLUMNS))
+def fact_batch(lines: DataFrame, verdicts: DataFrame, by: tuple[str, ...] = FILE) -> DataFrame:
+    """Lines of valid files in the stored shape, the last delivered line per fact_id."""
+    return latest_per_key(stored_lines(valid_lines(lines, verdicts, by)), "fact_id", [SOURCE],
+                          [*KEY_COLUMNS, *MEASURE_COLUMNS, SOURCE])
 
 
 @dataclass
@@ -65,20 +65,27 @@ class Delivery:
     """One delivery: metadata files and fact lines, with the checks derived from them.
 
     The member tables are small (one row per dimension member) and feed several
-    joins and checks, so each is computed once and checkpointed.
+    joins and checks, so each is computed once and checkpointed. Fact lines are judged
+    per file name, or per ``by``.
     """
 
     meta_files: DataFrame
     fact_lines: DataFrame
     stored_dims: dict[str, DataFrame]
+    separator: str = meta.SEPARATOR  # of the metadata files
+    by: tuple[str, ...] = FILE
     _members: DataFrame | None = None
     _all_members: DataFrame | None = None
     _flagged: DataFrame | None = None
     _verdicts: DataFrame | None = None
 
+    def with_lines(self, lines: DataFrame, by: tuple[str, ...] | None = None) -> Delivery:
+        """The same delivery with other fact lines, judged against the same members."""
+        return replace(self, fact_lines=lines, by=by or self.by, _flagged=None, _verdicts=None)
+
     def members(self) -> DataFrame:
         if self._members is None:
-            self._members = current_members(self.meta_files).checkpoint(eager=True)
+            self._members = current_members(self.meta_files, self.separator).checkpoint(eager=True)
         return self._members
 
     def all_members(self) -> DataFrame:
@@ -95,20 +102,38 @@ class Delivery:
 
     def verdicts(self) -> DataFrame:
         if self._verdicts is None:
-            self._verdicts = verdicts_of(self.flagged()).checkpoint(eager=True)
+            self._verdicts = verdicts_of(self.flagged(), self.by).checkpoint(eager=True)
         return self._verdicts
 
+    def judged(self) -> DataFrame:
+        """Every (file name, time of arrival) with its verdict and number of lines."""
+        files = self.flagged().groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("lines"))
+        return files.join(self.verdicts().select(*self.by, "valid"), [*self.by]).select(*DELIVERY, "valid", "lines")
+
     def quarantine(self) -> DataFrame:
-        return quarantine_of(self.flagged(), self.verdicts())
+        return quarantine_of(self.flagged(), self.verdicts(), self.by, keep=("received_at",))
+
+    def valid_lines(self) -> DataFrame:
+        """The delivered lines of valid files, as they came."""
+        return valid_lines(self.flagged().select(*self.fact_lines.columns), self.verdicts(), self.by)
 
-    def batch(self, verdicts: DataFrame | None = None) -> DataFrame:
+    def batch(self) -> DataFrame:
         """The batch of the load, stored: its periods and its rows are both used.
 
         It starts from the stored, flagged lines (which carry every raw
         column), so the delivered lines are not read again.
         """
-        v = verdicts if verdicts is not None else self.verdicts()
-        return stored(fact_batch(self.flagged().select(*self.fact_lines.columns), v), "fact_batch")
+        return stored(fact_batch(self.flagged(), self.verdicts(), self.by), "fact_batch")
+
+
+def not_withdrawn(store: StarStore, lines: DataFrame) -> DataFrame:
+    """``lines`` without those of files that the publisher took back (a later delivery under
+    the same name is another file)."""
+    if not store.exists(WITHDRAWN):
+        return lines
+    gone = store.read_side(WITHDRAWN, WITHDRAWN_SCHEMA).groupBy("file_name").agg(F.max("received_at").alias("_upto"))
+    taken_back = (lines["file_name"] == gone["file_name"]) & (lines["received_at"] <= gone["_upto"])
+    return lines.join(gone, taken_back, "left_anti")
 
 
 def _periods(batch: DataFrame) -> list[str]:
@@ -120,31 +145,34 @@ def _periods(batch: DataFrame) -> list[str]:
 # Upserts
 
 
-def upsert_dimensions(store: StarStore, members: DataFrame, run_ts: dt.datetime, run_id: str,
-                      write: bool = True) -> dict[str, DataFrame]:
+def merged_dimensions(dims: dict[str, DataFrame], members: DataFrame, run_ts: dt.datetime) -> dict[str, DataFrame]:
     """Every stored key and every batch key per dimension; batch keys take the batch values."""
-    out = {}
-    for table in DIM_TABLES:
-        b = members.where(F.col("dimension") == table).select("key", "title", "description")
-        out[table] = upsert(store.read_dim(table), b, "key", ["title", "description"], [],
-                            stamp=("ingested_at", F.lit(run_ts).cast("timestamp"))).select(*DIM_COLUMNS)
-    if write:
-        store.write_dims(out, run_id)
-    return out
+    return {table: upsert(dim, members.where(F.col("dimension") == table), "key", ["title", "description"], [],
+                          stamp=("ingested_at", F.lit(run_ts).cast("timestamp"))).select(*DIM_COLUMNS)
+            for table, dim in dims.items()}
+
+
+def merged_facts(fact: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """``fact`` with the batch's cells: a stored cell takes the batch's figures, unless its own
+    come from a later delivery."""
+    return upsert(fact, batch, "fact_id", [*MEASURE_COLUMNS, SOURCE], list(KEY_COLUMNS),
+                  stamp=("ingested_at", F.lit(run_ts).cast("timestamp")), newer_by=SOURCE)
 
 
-def upsert_facts(store: StarStore, batch: DataFrame, run_ts: dt.datetime, run_id: str,
-                 stop_at: str | None = None) -> list[str]:
-    """Upsert the batch into the periods it touches; other periods are neither read nor written."""
+def stage_facts(store: StarStore, batch: DataFrame, run_ts: dt.datetime, run_id: str) -> list[Change]:
+    """Write the periods that the batch touches; other periods are neither read nor written."""
     periods = _periods(batch)
-    target = store.read_fact(periods)
-    up = upsert(target, batch, "fact_id", list(MEASURE_COLUMNS), list(KEY_COLUMNS),
-                stamp=("ingested_at", F.lit(run_ts).cast("timestamp")))
-    base = store.stage_fact_periods(up, run_id)
-    if stop_at == "fact_staged":
-        raise LoadStopped(stop_at)
-    store.commit_fact_periods(base, periods, run_id)
-    return periods
+    if not periods and store.exists(FACT):
+        return []
+    return store.stage_fact(merged_facts(store.read_fact(periods, source=True), batch, run_ts), periods, run_id)
+
+
+def upsert_facts(store: StarStore, batch: DataFrame, run_ts: dt.datetime, run_id: str) -> list[str]:
+    """Upsert the batch into the fact table; returns the periods it touched."""
+    changes = stage_facts(store, batch, run_ts, run_id)
+    if changes:
+        store.commit(changes, run_id)
+    return [part for _, part, _ in changes]
 
 
 def dimensions_result(tables: dict[str, DataFrame]) -> DataFrame:
@@ -160,9 +188,13 @@ def dimensions_result(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_before_load(meta_files: DataFrame, members: DataFrame) -> None:
-    """Fail when a member has no title, or a required section is missing from every file."""
+    """Fail when a member has no title or doesn't fit its columns, or a required section is
+    missing from every file."""
     if members.where(F.col("title").isNull()).limit(1).count() > 0:
         raise LoadRejected("a dimension member has no title")
+    long = [f"{r.dimension}.{r.column_name}" for r in member_lengths(members).where("too_long > 0").collect()]
+    if long:
+        raise LoadRejected(f"members are too long for their columns: {long}")
     files = meta_files.select("file_id").distinct().count()
     missing = meta.missing_sections(meta_files, SECTIONS).groupBy("section").count()
     absent = [r.section for r in missing.where(F.col("count") >= files).collect()]
@@ -171,34 +203,48 @@ def check_before_load(meta_files: DataFrame, members: DataFrame) -> None:
 
 
 def run_load(spark: SparkSession, delivery: Delivery, store: StarStore, run_ts: dt.datetime | None = None,
-             stop_at: str | None = None) -> DataFrame:
+             stop_at: str | None = None, also: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run the whole load and return the fact table after it.
 
-    ``stop_at`` (one of ``STAGES``) stops the run there, to rehearse restarts.
+    ``also`` holds further side tables of the run. ``stop_at`` (one of ``STAGES``) stops the
+    run there, to rehearse restarts.
     """
+    def reached(stage: str) -> None:
+        if stop_at == stage:
+            raise LoadStopped(stage)
+
     ts = run_timestamp(run_ts)
     run_id = store.new_run_id()
+    if store.exists(WITHDRAWN):
+        delivery = delivery.with_lines(not_withdrawn(store, delivery.fact_lines))
     members = delivery.members()
     check_before_load(delivery.meta_files, members)
     verdicts = delivery.verdicts()
-    if stop_at == "validated":
-        raise LoadStopped(stop_at)
-
-    store.create()
-    store.append("quarantine", delivery.quarantine().withColumn("run_id", F.lit(run_id)))
-    upsert_dimensions(store, members, ts, run_id)
-    if stop_at == "dimensions_written":
-        raise LoadStopped(stop_at)
-
-    upsert_facts(store, delivery.batch(verdicts), ts, run_id, stop_at)
-    if stop_at == "fact_committed":
-        raise LoadStopped(stop_at)
+    reached("validated")
+
+    changes = store.stage_side(QUARANTINE, delivery.quarantine(), run_id)
+    changes += store.stage_dims(merged_dimensions({t: store.read_dim(t) for t in DIM_TABLES}, members, ts), run_id)
+    reached("dimensions_written")
+    changes += stage_facts(store, delivery.batch(), ts, run_id)
+    reached("fact_written")
     counts = run_counts(delivery.meta_files, delivery.fact_lines, delivery.stored_dims, members, verdicts)
-    store.append("_runs", counts.select(F.lit(run_id).alias("run_id"), F.lit(ts).cast("timestamp").alias("run_ts"),
-                                        "table_name", "rows"))
+    changes += store.stage_side("_runs", counts.withColumn("run_ts", F.lit(ts).cast("timestamp")), run_id)
+    changes += store.stage_side(LOAD_LOG, delivery.judged(), run_id)
+    for table, rows in (also or {}).items():
+        changes += store.stage_side(table, rows, run_id)
+    store.commit(changes, run_id)
+    reached("committed")
     return store.read_fact()
 
 
+def quarantined(store: StarStore) -> DataFrame:
+    """The lines in quarantine now: those of deliveries whose last load rejected them."""
+    log = store.read_side(LOAD_LOG, LOAD_LOG_SCHEMA).groupBy(*DELIVERY).agg(
+        F.max(F.struct("version", "run_id", "valid")).alias("last"))
+    bad = log.where(~F.col("last.valid")).select(*DELIVERY, F.col("last.run_id").alias("run_id"))
+    return store.read_side(QUARANTINE, QUARANTINE_SCHEMA).join(bad, [*DELIVERY, "run_id"], "left_semi")
+
+
 # ---------------------------------------------------------------------------
 # Registered jobs over the given tables
 
@@ -217,7 +263,8 @@ def dimension_upsert(spark: SparkSession, base_dir: str, run_ts: dt.datetime | N
     """Upsert the current metadata members into the six stored dimension tables."""
     s = Sources(spark, base_dir)
     store = seeded_store(spark, s)
-    upsert_dimensions(store, delivery_of(s).members(), run_timestamp(run_ts), store.new_run_id())
+    run_id = store.new_run_id()
+    store.commit(store.stage_dims(merged_dimensions(s.dims(), delivery_of(s).members(), run_timestamp(run_ts)), run_id), run_id)
     return dimensions_result({t: store.read_dim(t) for t in DIM_TABLES})
 
 
@@ -232,7 +279,6 @@ def fact_upsert(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None =
 def change_summary(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per batch period: cells a load would insert, update or leave unchanged."""
     k = change_kinds(stored.select("fact_id", *MEASURE_COLUMNS), batch, "fact_id", list(MEASURE_COLUMNS))
-    k = k.join(batch.select("fact_id", "period_key"), "fact_id")
 
     def n(kind):
         return F.sum((F.col("change") == kind).cast("long")).alias(kind)
@@ -272,7 +318,7 @@ def etl_load_run(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None
     return run_load(spark, delivery_of(s), seeded_store(spark, s), run_ts)
 
 
-def etl_rerun_after_stop(spark: SparkSession, base_dir: str, stop_at: str = "fact_staged") -> DataFrame:
+def etl_rerun_after_stop(spark: SparkSession, base_dir: str, stop_at: str = "fact_written") -> DataFrame:
     """A load stopped at ``stop_at`` and started again; the fact table after the restart."""
     s = Sources(spark, base_dir)
     store = seeded_store(spark, s)
@@ -283,34 +329,29 @@ def etl_rerun_after_stop(spark: SparkSession, base_dir: str, stop_at: str = "fac
     return run_load(spark, delivery_of(s), store)
 
 
-LOAD_LOG_SCHEMA = "file_name string, received_at timestamp, valid boolean, lines bigint, run_id string"
-
+def incremental_load(spark: SparkSession, delivery: Delivery, store: StarStore,
+                     loaded: list[tuple[str, dt.datetime]] = (), run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load only deliveries that neither ``loaded`` nor the store's log names, and log them.
 
-def incremental_load(spark: SparkSession, delivery: Delivery, store: StarStore, loaded: list[str] = (),
-                     run_ts: dt.datetime | None = None) -> DataFrame:
-    """Load only deliveries not yet loaded; record them in the store's load log."""
-    ts = run_timestamp(run_ts)
+    A file name that comes again at another time is a new delivery; each is judged by its
+    own lines.
+    """
     run_id = store.new_run_id()
-    log = store.read_side("_load_log", LOAD_LOG_SCHEMA).select("file_name", "received_at")
-    files = delivery.fact_lines.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("lines"))
-    new = files.where(~F.col("file_name").isin(*loaded)) if loaded else files
-    new = new.join(log, ["file_name", "received_at"], "left_anti")
-    lines = delivery.fact_lines.join(new.select("file_name", "received_at"), ["file_name", "received_at"],
-                                     "left_semi")
-    todo = Delivery(delivery.meta_files, lines, delivery.stored_dims, delivery._members, delivery._all_members)
-    verdicts = todo.verdicts()
-    processed = new.join(verdicts.select("file_name", "valid"), "file_name").select(
-        "file_name", "received_at", "valid", "lines").checkpoint(eager=True)
-    if processed.limit(1).count() == 0:
+    log = store.read_side(LOAD_LOG, LOAD_LOG_SCHEMA).select(*DELIVERY)
+    if loaded:
+        log = log.unionByName(spark.createDataFrame([tuple(d) for d in loaded], WITHDRAWN_SCHEMA))
+    lines = not_withdrawn(store, delivery.fact_lines).join(log, [*DELIVERY], "left_anti")
+    todo = delivery.with_lines(lines, DELIVERY)
+    processed = stored(todo.judged(), "processed_deliveries")
+    if processed.isEmpty():
         return processed
-    batch = todo.batch(verdicts)
-    if batch.limit(1).count() > 0:
-        upsert_facts(store, batch, ts, run_id)
-    store.append("_load_log", processed.withColumn("run_id", F.lit(run_id)))
+    changes = store.stage_side(QUARANTINE, todo.quarantine(), run_id)
+    changes += stage_facts(store, todo.batch(), run_timestamp(run_ts), run_id)
+    store.commit(changes + store.stage_side(LOAD_LOG, processed, run_id), run_id)
     return processed
 
 
-def incremental_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load fact files not loaded before, in one run, and record them in the load log."""
+def incremental_file_load(spark: SparkSession, base_dir: str, loaded: list[tuple[str, dt.datetime]] = ()) -> DataFrame:
+    """Load the deliveries not loaded before, in one run, and record them in the load log."""
     s = Sources(spark, base_dir)
-    return incremental_load(spark, delivery_of(s), seeded_store(spark, s))
+    return incremental_load(spark, delivery_of(s), seeded_store(spark, s), loaded)

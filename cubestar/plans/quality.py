@@ -2,8 +2,8 @@
 
 Checks return reports as DataFrames (counts of violations, or the offending
 rows) rather than raising, so a load job can decide what to do with them.
-Membership tests are joins of the six key columns against small,
-size-checked, broadcast sets of member keys: the fact side is never shuffled.
+Membership tests are joins of the six key columns with the stored sets of member keys;
+the planner broadcasts those that are small enough.
 """
 
 from __future__ import annotations
@@ -22,10 +22,13 @@ from cubestar.plans.dimensions import cleaned_members, current_members, stored_m
 from cubestar.session import run_folder, stored
 from cubestar.sources.tables import Sources
 from cubestar.spec import (
-    DIM_TABLES, DIMENSIONS, FACT_STORE, KEY_COLUMNS, MEASURES, RAW_COLUMNS,
+    DIM_TABLES, DIMENSIONS, FACT_STORE, KEY_COLUMNS, KEY_MAX_CHARS, MEASURES, RAW_COLUMNS, TITLE_MAX_CHARS,
 )
 
 
+FILE = ("file_name",)
+
+
 def all_members(meta_files: DataFrame, dims: dict[str, DataFrame], current: DataFrame | None = None) -> DataFrame:
     """(dimension, key) of every stored member and every current metadata member.
 
@@ -78,13 +81,13 @@ def file_verdicts(lines: DataFrame, members: DataFrame) -> DataFrame:
     return verdicts_of(line_problems(lines, members))
 
 
-def verdicts_of(p: DataFrame) -> DataFrame:
-    """File verdicts from lines already flagged by ``line_problems``."""
+def verdicts_of(p: DataFrame, by: tuple[str, ...] = FILE) -> DataFrame:
+    """Verdicts from lines already flagged by ``line_problems``: per file, or per ``by``."""
 
     def n(c):
         return F.sum(F.col(c).cast("long"))
 
-    g = p.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), n("null_key").alias("null_key_lines"),
+    g = p.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), n("null_key").alias("null_key_lines"),
                                    n("unknown_key").alias("unknown_key_lines"),
                                    n("long_key").alias("long_key_lines"), n("overflow").alias("overflow_lines"))
     valid = ((F.col("null_key_lines") == 0) & (F.col("unknown_key_lines") == 0)
@@ -98,10 +101,9 @@ def fact_file_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return file_verdicts(s.fact_lines, all_members(s.meta_files, s.dims()))
 
 
-def valid_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+def valid_lines(lines: DataFrame, verdicts: DataFrame, by: tuple[str, ...] = FILE) -> DataFrame:
     """Lines of files whose verdict is valid (one verdict row per file: a small side)."""
-    ok = verdicts.where(F.col("valid")).select("file_name")
-    return lines.join(ok, "file_name", "left_semi")
+    return lines.join(verdicts.where(F.col("valid")).select(*by), [*by], "left_semi")
 
 
 def quarantined_lines(lines: DataFrame, members: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
@@ -112,17 +114,17 @@ def quarantined_lines(lines: DataFrame, members: DataFrame, verdicts: DataFrame
     return _with_reasons(line_problems(lines.join(bad, "file_name", "left_semi"), members))
 
 
-def quarantine_of(p: DataFrame, verdicts: DataFrame) -> DataFrame:
+def quarantine_of(p: DataFrame, verdicts: DataFrame, by: tuple[str, ...] = FILE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Quarantined lines from lines already flagged by ``line_problems``."""
-    bad = verdicts.where(~F.col("valid")).select("file_name")
-    return _with_reasons(p.join(bad, "file_name", "left_semi"))
+    bad = verdicts.where(~F.col("valid")).select(*by)
+    return _with_reasons(p.join(bad, [*by], "left_semi"), keep)
 
 
-def _with_reasons(p: DataFrame) -> DataFrame:
+def _with_reasons(p: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(F.col("null_key"), F.lit("null_key")), F.when(F.col("unknown_key"), F.lit("unknown_key")),
         F.when(F.col("long_key"), F.lit("key_too_long")), F.when(F.col("overflow"), F.lit("measure_overflow")))))
-    return p.select("line_id", "file_name", "line_no", *RAW_COLUMNS, reasons.alias("reasons"))
+    return p.select("line_id", "file_name", "line_no", *RAW_COLUMNS, reasons.alias("reasons"), *keep)
 
 
 def fact_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,6 +178,38 @@ def required_values_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return required_values(s.meta_files, s.fact_lines)
 
 
+MEMBER_LIMITS = (("key", KEY_MAX_CHARS), ("title", TITLE_MAX_CHARS))
+
+
+def member_lengths(members: DataFrame) -> DataFrame:
+    """Longest value, and number of values too long for storage, per dimension and stored column.
+
+    All figures come from one pass; a dimension without members has its rows too.
+    """
+    def figures(table: str, column: str, limit: int) -> Column:
+        length = F.when(F.col("dimension") == table, F.char_length(column))
+        return F.struct(F.lit(table).alias("dimension"), F.lit(column).alias("column_name"), F.lit(limit).alias("max_length"),
+                        F.max(length).alias("longest"), F.count_if(length > limit).alias("too_long"))
+
+    rows = [figures(table, column, limit) for table in DIM_TABLES for column, limit in MEMBER_LIMITS]
+    return members.agg(F.array(*rows).alias("r")).select(F.inline("r"))
+
+
+def member_storage_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every dimension key and title fits its stored column."""
+    return member_lengths(current_members(Sources(spark, base_dir).meta_files))
+
+
+MEMBER_STORAGE_CHECK_SQL = """
+SELECT d.dimension, l.column_name, l.max_length,
+       CAST(max(CASE l.column_name WHEN 'key' THEN length(m.key) ELSE length(m.title) END) AS INTEGER) AS longest,
+       count(*) FILTER (CASE l.column_name WHEN 'key' THEN length(m.key) ELSE length(m.title) END > l.max_length) AS too_long
+FROM (VALUES {tables}) d(dimension) CROSS JOIN (VALUES ('key', {key}), ('title', {title})) l(column_name, max_length)
+LEFT JOIN members m ON m.dimension = d.dimension
+GROUP BY ALL
+""".format(tables=", ".join(f"('{t}')" for t in DIM_TABLES), key=KEY_MAX_CHARS, title=TITLE_MAX_CHARS)
+
+
 def star_integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Unique keys, required values and resolving foreign keys of the stored star."""
     parts = []

@@ -61,8 +61,9 @@ SECTION_TO_TABLE = {d.section: d.table for d in DIMENSIONS}
 TABLE_TO_KEY = {d.table: d.fact_key for d in DIMENSIONS}
 SECTION_TO_KEY = {d.section: d.fact_key for d in DIMENSIONS}
 
-# Stored keys are varchar(20).
+# Stored keys are varchar(20), titles of members varchar(255).
 KEY_MAX_CHARS = 20
+TITLE_MAX_CHARS = 255
 
 # Separator of the surrogate key text, and the text written for a null key.
 FACT_ID_SEPARATOR = "|"

@@ -54,7 +54,7 @@ class DimensionStreamLoader:
                 F.when(newer, F.col("_b_description")).otherwise(F.col("description")).alias("description"),
                 F.when(newer, F.lit(ts).cast("timestamp")).otherwise(F.col("ingested_at")).alias("ingested_at"),
                 F.when(newer, F.col("_b_source")).otherwise(F.col(SOURCE)).alias(SOURCE))
-        self.store.write_dims(out, run_id, extra=(SOURCE,))
+        self.store.commit(self.store.stage_dims(out, run_id, extra=(SOURCE,)), run_id)
 
 
 def _members_with_order(files: DataFrame) -> DataFrame:

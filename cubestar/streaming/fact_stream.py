@@ -1,18 +1,22 @@
 """Continuous upsert of arriving fact lines into the stored fact table.
 
-Each micro-batch (``foreachBatch``) is idempotent, so a batch replayed after a
-failure or restart gives the same state:
+The fact table keeps, for every cell, the delivered line that its figures come from. A
+micro-batch is merged with it, cell by cell: the later line wins, whichever came first. So a
+batch reads and writes the periods it touches, never the lines of earlier batches. Only when
+a file turns invalid (a bad line arrives in a later batch) are landed lines read again: those
+of the cells that showed the file's figures and now fall back to another file.
+
+Each micro-batch (``foreachBatch``) is idempotent, so one replayed after a failure or restart
+gives the same state:
 
 1. its lines are landed in ``landing/_period=P/_batch=N`` (dynamic partition
    overwrite: a replay of batch N replaces its own partitions only);
-2. per-file problem counts of the batch go to ``file_counts/_batch=N``; a
-   file's verdict is the sum over all batches so far, so a file whose lines
+2. per-file problem counts of the batch go to ``file_counts/_batch=N`` (a row per file and
+   batch); a file's verdict is the sum over all batches so far, so a file whose lines
    span batches is judged as a whole;
-3. the periods touched by the batch, and all periods of files whose verdict
-   changed, are rebuilt from the stored seed plus the last delivered line per
-   cell among landed lines of valid files, and committed at once.
+3. cells of files that turned invalid fall back, the batch's lines of valid files are merged,
+   and all touched periods are committed at once.
 
-Landed lines are partitioned by period, so a rebuild reads only its periods.
 The result after all input equals the batch upsert, whatever the batch sizes,
 the arrival order or the number of restarts. Progress of the source is kept
 in the query's checkpoint.
@@ -25,15 +29,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubestar.functions.text import parse_decimal, trim_ws
-from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw, stored_measure
-from cubestar.operators.upsert import latest_per_key, upsert
+from cubestar.operators.clean import SOURCE, stored_lines
+from cubestar.operators.retract import fall_back, with_fallback
+from cubestar.operators.upsert import latest_per_key
+from cubestar.plans.load import merged_facts, not_withdrawn
 from cubestar.plans.quality import line_problems, quarantine_of
-from cubestar.sinks.star_store import FACT, StarStore, fact_schema
+from cubestar.session import stored
+from cubestar.sinks.star_store import StarStore
 from cubestar.sources.tables import spread
-from cubestar.spec import DIMENSIONS, FACT_COLUMNS, KEY_COLUMNS, MEASURE_COLUMNS, MEASURES, RAW_COLUMNS
+from cubestar.spec import KEY_COLUMNS, MEASURE_COLUMNS, RAW_COLUMNS
 
 COUNT_COLUMNS = ("null_key", "unknown_key", "long_key", "overflow")
+COUNTS_SCHEMA = ("file_name string, lines long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS)
+                 + ", periods array<string>, _batch long")
 
 
 class FactStreamLoader:
@@ -58,9 +66,7 @@ class FactStreamLoader:
 
     def verdicts(self, upto: int | None = None) -> DataFrame:
         """Per file: summed problem counts over batches (up to ``upto``), periods, valid flag."""
-        c = self.store.read_side("stream_file_counts", "file_name string, lines long, null_key long, "
-                                 "unknown_key long, long_key long, overflow long, periods array<string>, "
-                                 "_batch long")
+        c = self.store.spark.read.schema(COUNTS_SCHEMA).parquet(self._counts())
         if upto is not None:
             c = c.where(F.col("_batch") <= upto)
         g = c.groupBy("file_name").agg(*[F.sum(x).alias(x) for x in ("lines",) + COUNT_COLUMNS],
@@ -73,13 +79,9 @@ class FactStreamLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ts = dt.datetime.now(dt.timezone.utc)
-        flagged = line_problems(spread(batch), self.members)
-        landed = flagged.select(
-            "line_id", "file_name", "received_at", "line_no", fact_id_of_raw().alias("fact_id"),
-            *[trim_ws(F.col(d.section)).alias(d.fact_key) for d in DIMENSIONS],
-            *[stored_measure(m, parse_decimal(F.col(m.raw))).alias(m.name) for m in MEASURES],
-            *RAW_COLUMNS, *COUNT_COLUMNS,
-            F.coalesce(trim_ws(F.col("Periods")), F.lit("")).alias("_period"), F.lit(batch_id).alias("_batch"))
+        flagged = line_problems(not_withdrawn(self.store, spread(batch)), self.members)
+        landed = stored_lines(flagged, ("line_id", "file_name", "line_no", *RAW_COLUMNS, *COUNT_COLUMNS)).select(
+            "*", F.coalesce("period_key", F.lit("")).alias("_period"), F.lit(batch_id).alias("_batch"))
         (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("_period", "_batch").parquet(self._landing()))
         # The landed partitions are the batch's materialised lines: read them back
@@ -92,45 +94,34 @@ class FactStreamLoader:
         (counts.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(self._counts()))
 
-        before = self.verdicts(batch_id - 1).select("file_name", F.col("valid").alias("_was"))
+        before = self.verdicts(batch_id - 1).where("valid").select("file_name")
         now = self.verdicts(batch_id)
-        flipped = now.join(before, "file_name", "left").where(~F.col("valid").eqNullSafe(F.col("_was")))
-        touched = {r[0] for r in landed.select("_period").distinct().collect()}
-        for r in flipped.select(F.explode("periods")).distinct().collect():
-            touched.add(r[0])
-        # Lines without a period key are never loadable; their partition reads back as null.
-        periods = sorted(p for p in touched if p)
+        valid = now.where("valid").select("file_name")
         # A file that turns invalid takes its lines of earlier batches along.
-        turned = now.where(~F.col("valid")).join(before.where("_was"), "file_name", "left_semi").select("file_name")
+        turned = stored(now.where("not valid").join(before, "file_name", "left_semi").select("file_name", "periods"), "turned_files")
         suspects = landed
         if not turned.isEmpty():
             earlier = self._read_landing(spark).where(F.col("_batch") < batch_id)
             suspects = landed.unionByName(earlier.join(turned, "file_name", "left_semi"))
         (quarantine_of(suspects, now).withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(f"{self.root}/stream_quarantine"))
-        if periods:
-            self._rebuild(spark, periods, now.where(F.col("valid")).select("file_name"), ts, batch_id)
-
-    def _rebuild(self, spark: SparkSession, periods: list[str], valid_files: DataFrame, ts, batch_id: int):
-        lines = self._read_landing(spark).where(F.col("_period").isin(*periods))
-        lines = lines.join(valid_files, "file_name", "left_semi")
-        batch = latest_per_key(lines, "fact_id", list(DELIVERY_ORDER),
-                               [*KEY_COLUMNS, *MEASURE_COLUMNS, "_batch"])
-        seed = self.store.seed.get(FACT)
-        base = (seed.where(F.col("period_key").isin(*periods)).select(*FACT_COLUMNS) if seed is not None
-                else spark.createDataFrame([], fact_schema()))
-        rebuilt = upsert(base, batch, "fact_id", list(MEASURE_COLUMNS), list(KEY_COLUMNS),
-                         stamp=("ingested_at", F.lit(ts).cast("timestamp")))
-        current = self.store.read_fact(periods).select(
-            "fact_id", F.struct(*MEASURE_COLUMNS).alias("_cur"), F.col("ingested_at").alias("_cur_ts"))
-        # Rebuilding a period writes no row anew that this batch neither delivered nor changed.
-        delivered = batch.where(F.col("_batch") == batch_id).select("fact_id", F.lit(True).alias("_delivered"))
-        keep_ts = F.struct(*MEASURE_COLUMNS).eqNullSafe(F.col("_cur")) & F.col("_delivered").isNull()
-        out = rebuilt.join(current, "fact_id", "left").join(delivered, "fact_id", "left").withColumn(
-            "ingested_at", F.when(keep_ts, F.col("_cur_ts")).otherwise(F.col("ingested_at")))
+
+        touched = landed.join(valid, "file_name", "left_semi").select("_period").union(turned.select(F.explode("periods")))
+        # Lines without a period key are never loadable; their partition reads back as null.
+        periods = sorted(r[0] for r in touched.distinct().collect() if r[0])
+        if not periods:
+            return
+        fact = self.store.read_fact(periods, source=True)
+        if not turned.isEmpty():
+            shown = F.col(f"{SOURCE}.file_name")
+            lost = stored(fact.withColumn("file_name", shown).join(turned, "file_name", "left_semi"), "lost_cells")
+            others = self._read_landing(spark).where(F.col("_period").isin(*periods)).join(valid, "file_name", "left_semi")
+            opening = self.store.opening_fact().where(F.col("period_key").isin(*periods))
+            fact = with_fallback(fact, lost, stored(fall_back(lost, others, opening, ts), "restored_cells"))
+        batch = latest_per_key(landed.join(valid, "file_name", "left_semi"), "fact_id", [SOURCE],
+                               [*KEY_COLUMNS, *MEASURE_COLUMNS, SOURCE])
         run_id = f"stream-{batch_id:09d}-{self.store.new_run_id()}"
-        staged = self.store.stage_fact_periods(out.select(*FACT_COLUMNS), run_id)
-        self.store.commit_fact_periods(staged, periods, run_id)
+        self.store.commit(self.store.stage_fact(merged_facts(fact, batch, ts), periods, run_id), run_id)
 
 
 def start_fact_stream(spark: SparkSession, source: str, schema, store: StarStore, members: DataFrame,
