@@ -59,8 +59,8 @@ def range_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return (prefix[end] - prefix[start]) * powers(len(prefix), inverse=True)[start]
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, row offsets) for runs of rows of a few MB; a null has no bytes.
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row offsets) for runs of rows of about ``size`` bytes; a null has none.
 
     A single longer text makes a longer slice; texts are never cut.
     """
@@ -70,7 +70,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        stop = max(int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1, row + 1)
+        stop = max(int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1, row + 1)
         yield row, raw[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
         row = stop
 
