@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cubestar.llm import fertility, language, packing, set_join, suffix_dedup
+from cubestar.llm.numbers import NUMBER, with_numbers
 from cubestar.session import run_folder
 from cubestar.sources.tables import read_table
 
@@ -25,9 +26,14 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each group of near duplicates."""
-    first = set_join.join_similar(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the document with the least id of each group of near duplicates.
+
+    Different texts with one id, or without an id, are documents of their own.
+    """
+    texts = with_numbers(docs)
+    classes = set_join.join_similar(texts.select(F.col(NUMBER).alias("doc_id"), "text"))
+    first = classes.filter("doc_id = class_id").select(F.col("doc_id").alias(NUMBER))
+    return texts.join(first, NUMBER, "left_semi").dropDuplicates([NUMBER]).select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
