@@ -1,29 +1,24 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
-A logistic regression on word n-grams tells licence families from ordinary
-paragraphs. It learns from notice templates in many damaged forms and from paragraphs of
-the corpus itself. How sure it must be is calibrated on corpus paragraphs it has not seen,
-so that at most a set share of ordinary text passes. What passes is compared with the
-templates of its family: if enough of a template's word pairs are there, the family is
-confirmed. A notice that no template confirms is reported as of unknown family if it
-holds a word that licences use. A notice may be wrapped over several lines, so neighbouring lines are also judged
-together. Lines far from any such word, and from those that a match needs, are left out beforehand.
+Neighbouring lines that read like a licence form one paragraph, however many they are. A
+logistic regression on word n-grams tells licence families from ordinary paragraphs. It
+learns from notice templates in many damaged forms and from paragraphs of the corpus
+itself. A family is named only if the classifier is as sure of it as it is of damaged
+notices it has not seen, if enough of one template's word pairs are there, and if the words
+that decide between licences are those of this family and of no other. Any other notice is
+of unknown family. All of it is built-in Spark functions and Spark ML.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
 
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cubestar.session import checkpoint_root
 from cubestar.sources.tables import read_table
@@ -33,12 +28,15 @@ ORDINARY, UNKNOWN = "none", "unknown"
 LICENCE_WORDS = ["licens", "licenc", "copyright", "copyleft", "public domain", "redistribut", "permission", "permitted",
                  "rights reserved", "all rights", "creative commons"]
 LEAST_SEEN = 5  # rows that a word or pair must occur in to be a feature
-SAMPLE = 6000  # corpus paragraphs to learn and calibrate from, about
+SAMPLE = 6000  # corpus paragraphs to learn from, about
 VARIANTS = 40  # damaged forms of each template
-FALSE_ALARMS = 0.001
+LEAST_PROBABILITY = 0.5  # of any licence at all
+MISSED = 0.02  # share of unseen damaged notices for which the classifier may be too unsure of the family
 LEAST_OVERLAP = 0.6
-MOST_LINES = 6  # that one notice is wrapped over; the longest template fills them at 30 characters a line
-BATCH = 1000
+LINE_SHARE = 0.3  # of a line's word pairs that stand in one template, if the line is part of a wrapped notice
+# A line that ends so closes a notice; "v." and the like do not.
+SENTENCE_END = r"(?:[\p{L}\p{N}]{2}|\p{N})[.!?:][\s\p{P}]*$"
+SHORT_REST = r"^[^\p{L}\p{N}]*[\p{L}\p{N}.-]{1,12}[^\p{L}\p{N}]*$"  # one word that ends the sentence of the line before
 
 # Opening words and short notices of well-known public licences, by family.
 TEMPLATES = {
@@ -51,6 +49,11 @@ TEMPLATES = {
     "gpl": ("This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation."),
+    "agpl": ("This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation."),
+    "gfdl": ("Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+             "Documentation License.",),
     "lgpl": ("This library is licensed under the GNU Lesser General Public License.",),
     "bsd": ("Released under the BSD 3-Clause License.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -58,17 +61,51 @@ TEMPLATES = {
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "cc-by": ("Licensed under CC BY 4.0.",
               "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "Available under the Creative Commons Attribution-ShareAlike License."),
+    "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "Available under the Creative Commons Attribution-ShareAlike License.",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License."),
+                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.",
+                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "cc-by-nd": ("Licensed under CC BY-ND 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    "cc-by-nc-sa": ("Licensed under CC BY-NC-SA 4.0.",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+                    "License."),
     "cc0": ("Released into the public domain under CC0 1.0.",),
     "proprietary": ("All rights reserved.", "No part of this publication may be reproduced without permission."),
 }
 
+# Words that decide between licences, as patterns over the lower-case words of a notice.
+MARKS = {
+    "apache": r"\bapache\b",
+    "second version": r"\b(?:apache|mozilla|mpl)\b.*\b2(?:\.0)?\b",
+    "mit": r"\bmit\b|permission is hereby granted free of charge",
+    "gnu": r"general public licen[sc]e|\b[al]?gpl",
+    "affero": r"\baffero\b|\bagpl",
+    "lesser": r"\b(?:lesser|library) general\b|\blgpl",
+    "documentation": r"\bfree documentation licen[sc]e|\bg?fdl\b",
+    "bsd": r"\bbsd\b|redistribution and use in source and binary",
+    "mozilla": r"\bmozilla\b|\bmpl\b",
+    "attribution": r"\bcommons attribution\b|\bcc[ -]by\b",
+    "sharealike": r"\bshare[ -]?alike\b|\bby[ -](?:nc[ -])?sa\b",
+    "noncommercial": r"\bnon[ -]?commercial\b|\bby[ -]nc\b",
+    "noderivatives": r"\bno[ -]?deriv|\bby[ -](?:nc[ -])?nd\b",
+    "cc0": r"\bcc0\b",
+}
+# The marks that a notice of each family holds; it holds no others.
+FAMILY_MARKS = {
+    "apache-2.0": {"apache", "second version"}, "mit": {"mit"}, "gpl": {"gnu"}, "agpl": {"gnu", "affero"},
+    "gfdl": {"documentation"}, "lgpl": {"gnu", "lesser"}, "bsd": {"bsd"}, "mpl-2.0": {"mozilla", "second version"},
+    "cc-by": {"attribution"}, "cc-by-sa": {"attribution", "sharealike"}, "cc-by-nc": {"attribution", "noncommercial"},
+    "cc-by-nd": {"attribution", "noderivatives"}, "cc-by-nc-sa": {"attribution", "noncommercial", "sharealike"},
+    "cc0": {"cc0"}, "proprietary": set(),
+}
+
 
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters, digits and inner dots and hyphens."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
+    """Lower-case runs of letters, digits and inner dots and hyphens; a line may break after a hyphen."""
+    whole = F.regexp_replace(F.lower(text), r"-\r?\n[^\p{L}\p{N}]*", "-")
+    return F.regexp_extract_all(whole, F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
 
 
 def ngrams_of(words: Column) -> Column:
@@ -93,73 +130,31 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "text"))
 
 
-def batches_of(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    part: list[dict] = []
-    for row in rows:
-        part.append(row)
-        if len(part) == BATCH:
-            yield pa.RecordBatch.from_pylist(part, schema)
-            part = []
-    yield pa.RecordBatch.from_pylist(part, schema)
-
-
-PLACE = {"row": pa.int64(), "paragraph": pa.int32(), "n_lines": pa.int32(), "text": pa.string()}
-
-
-def passages(docs: DataFrame, words: list[str]) -> DataFrame:
-    """Every line and every few neighbouring lines that hold one of ``words``.
+def passages(docs: DataFrame, words: list[str], every: list[list[str]]) -> DataFrame:
+    """(doc_id, paragraph, text): runs of neighbouring lines that read like a licence.
 
-    (doc_id, row, paragraph, n_lines, text): ``row`` tells apart rows of ``docs``,
-    ``paragraph`` is the number of the first line. Blank lines part passages; comment marks
-    before a line may stay, as they hold no word.
+    Such a line holds a licence word, or a share of its word pairs stands in one of the
+    templates. A run ends where a line ends a sentence; one last word on the next line
+    still belongs to it. ``paragraph`` is the number of the first line. Texts without any of
+    ``words`` hold no such notice. Only the lines found are shuffled.
     """
-    telling = re.compile("|".join(map(re.escape, words)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schema = pa.schema([batch.schema.field("doc_id"), *PLACE.items()])
-            yield from batches_of((found for doc in batch.to_pylist() for found in cut(doc)), schema)
-
-    def cut(doc: dict) -> Iterator[dict]:
-        lines = re.split(r"\r?\n", doc["text"])
-        hits = [bool(telling.search(line.lower())) for line in lines]
-        bare = [not re.search(r"\w", line) for line in lines]
-        for start in range(len(lines)):
-            for stop in range(start + 1, min(start + MOST_LINES, len(lines)) + 1):
-                if bare[stop - 1]:
-                    break
-                if any(hits[start:stop]):
-                    yield doc | {"paragraph": start, "n_lines": stop - start, "text": "\n".join(lines[start:stop])}
-
-    own = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("row long, paragraph int, n_lines int, text string")])
-    return (docs.filter(may_hold_notice(F.col("text"), words)).select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-            .mapInArrow(run, own))
-
-
-def without_overlaps(found: DataFrame) -> DataFrame:
-    """The passages nearest to a template, the shortest first, that share no line.
-
-    Those of unknown family come last, the likeliest first.
-
-    The passages of a row of the corpus must follow one another, as ``passages`` gives them.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is not None:
-            rows = (row for batch in (part for some in ([first], batches) for part in some) for row in batch.to_pylist())
-            yield from batches_of((x for _, same in groupby(rows, lambda r: r["row"]) for x in choose(list(same))), first.schema)
-
-    def choose(same: list[dict]) -> Iterator[dict]:
-        taken: set[int] = set()
-        for row in sorted(same, key=lambda r: (r["family"] == UNKNOWN, -r["probability" if r["family"] == UNKNOWN else "overlap"],
-                                               r["n_lines"], r["paragraph"])):
-            lines = range(row["paragraph"], row["paragraph"] + row["n_lines"])
-            if taken.isdisjoint(lines):
-                taken.update(lines)
-                yield row
-
-    return found.mapInArrow(run, found.schema)
+    lines = F.split("text", r"\r?\n")
+    numbered = (docs.filter(may_hold_notice(F.col("text"), words))
+                .select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(F.array(lines)).alias("lines"))
+                .select("doc_id", "row", F.posexplode(F.arrays_zip("lines", F.slice("lines", 2, F.size("lines")).alias("next")))
+                        .alias("line", "here"))
+                .select("doc_id", "row", "line", F.col("here.lines").alias("text"), F.col("here.next").alias("next")))
+    like = may_hold_notice(F.col("text"), LICENCE_WORDS) | is_part(F.col("ngrams"), every, LINE_SHARE)
+    ends = F.col("text").rlike(SENTENCE_END)
+    rest = F.when(~ends & F.col("next").rlike(SHORT_REST), F.concat(F.lit("\n"), "next")).otherwise("")
+    found = with_ngrams(numbered).filter(like).select("doc_id", "row", "line", "text", ends.alias("ends"), rest.alias("rest"))
+    before = Window.partitionBy("row").orderBy("line")
+    follows = (F.lag("line").over(before) == F.col("line") - 1) & ~F.lag("ends").over(before)
+    return (found.withColumn("first", F.when(F.coalesce(follows, F.lit(False)), None).otherwise(F.col("line")))
+            .withColumn("paragraph", F.last("first", ignorenulls=True).over(before))
+            .groupBy("row", "paragraph").agg(F.first("doc_id").alias("doc_id"),
+                                             F.array_sort(F.collect_list(F.struct("line", "text", "rest"))).alias("lines"))
+            .select("doc_id", "paragraph", F.concat(F.array_join("lines.text", "\n"), F.element_at("lines", -1)["rest"]).alias("text")))
 
 
 def templates(spark: SparkSession) -> DataFrame:
@@ -210,46 +205,62 @@ def is_part(ngrams: Column, pairs: list[list[str]], share: float) -> Column:
     return F.greatest(F.lit(0), *[F.size(F.array_intersect(ngrams, F.lit(p))) for p in pairs]) > own * share
 
 
+def marks(text: Column) -> Column:
+    """One bit for each of ``MARKS`` that the text holds."""
+    joined = F.concat_ws(" ", words_of(text))
+    return sum((F.when(joined.rlike(pattern), 1 << i).otherwise(0) for i, pattern in enumerate(MARKS.values())), F.lit(0))
+
+
+def with_family(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Adds the likeliest family, its probability, that of any licence, and the first over the second."""
+    chance = vector_to_array("probability")
+    families = F.slice("chance", 2, len(names) - 1)
+    return (rows.withColumn("chance", F.explode(F.array(chance))).withColumn("best", F.array_max(families))
+            .withColumn("family", F.element_at(F.lit(names[1:]), F.array_position(families, F.col("best")).cast("int")))
+            .withColumn("any", 1 - F.element_at("chance", 1)).withColumn("sure", F.try_divide("best", "any")))
+
+
 def train(docs: DataFrame, pairs: dict[str, list[list[str]]]) -> tuple[PipelineModel, list[str], float]:
-    """The classifier, its classes in order, and the probability a notice must reach.
+    """The classifier, its classes in order, and how sure of a family it must be to name it.
 
-    Learns from ``VARIANTS`` forms of every template, each lacking about a fifth of its
+    Learns from half of ``VARIANTS`` forms of every template, each lacking about a fifth of its
     words, and from about ``SAMPLE`` corpus paragraphs picked by a hash of their place;
     sampled paragraphs that hold most of a template, are part of one, or read like one with
-    another licence's name are left out as possible notices.
+    another licence's name are left out as possible notices. The other forms, which it has
+    not seen, set how sure it must be; the corpus has no part in that.
     The rows to learn from are few at any corpus size, so one task holds them.
     """
     spark = docs.sparkSession
     names = [ORDINARY, *TEMPLATES]
     number = F.array_position(F.lit(names), F.col("family")) - 1.0
-    damaged = (templates(spark).withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(VARIANTS))))
+    damaged = (templates(spark).withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(2 * VARIANTS))))
                .withColumn("words", F.filter("words", lambda w, i: (F.col("k") == 1)
                                              | (F.pmod(F.xxhash64(w, i, F.col("k")), F.lit(5)) > 0)))
-               .select(ngrams_of(F.col("words")).alias("ngrams"), number.alias("label"), F.lit(True).alias("learn")))
+               .select(ngrams_of(F.col("words")).alias("ngrams"), number.alias("label"), (F.col("k") <= VARIANTS).alias("learn")))
     breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
     total = docs.select(F.sum(breaks + 1).alias("n")).first()["n"] or 1
     place = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(1 << 40))
-    sampled = with_ngrams(paragraphs(docs).filter(place < int(min(1.0, SAMPLE / total) * (1 << 40)))
-                          .withColumn("learn", F.pmod(place, F.lit(2)) == 0))
+    sampled = with_ngrams(paragraphs(docs).filter(place < int(min(1.0, SAMPLE / total) * (1 << 40))))
     every = [p for family in pairs.values() for p in family]
     part = is_part(F.col("ngrams"), every, 0.5)  # as a line of a wrapped notice is
     other = may_hold_notice(F.col("text"), LICENCE_WORDS) & is_part(F.col("ngrams"), every, 0.25)
     ordinary = (sampled.filter((overlap(F.col("ngrams"), every) < LEAST_OVERLAP) & ~part & ~other)
-                .select("ngrams", F.lit(0.0).alias("label"), "learn"))
+                .select("ngrams", F.lit(0.0).alias("label"), F.lit(True).alias("learn")))
     rows = damaged.unionByName(ordinary).checkpoint().coalesce(1).cache()
     model = Pipeline(stages=[
         CountVectorizer(inputCol="ngrams", outputCol="features", minDF=LEAST_SEEN, binary=True),
         LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial")]).fit(rows.filter("learn"))
-    alarm = 1 - F.element_at(vector_to_array("probability"), 1)
-    unseen = model.transform(rows.filter("not learn")).agg(F.percentile(alarm, F.lit(1 - FALSE_ALARMS)).alias("p")).first()
+    unseen = with_family(model.transform(rows.filter("not learn")), names).filter(number == F.col("label"))
+    level = unseen.agg(F.percentile("sure", F.lit(MISSED)).alias("p")).first()["p"]
     rows.unpersist()
-    return model, names, max(0.5, unseen["p"] or 0.5)
+    return model, names, level
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
     """One row per licence notice in ``docs``: doc_id, paragraph (the number of its first
-    line), family ("unknown" if no template confirms it), probability of the likeliest
-    family, overlap with that family's nearest template, and the notice's lines.
+    line), family ("unknown" if it is not confirmed, or names licences of several
+    families), probability of the likeliest family, overlap with that family's nearest
+    template, and the notice's lines.
 
     A null or empty text has no paragraphs, so no rows. Repeated rows are reported as
     often as they occur; an empty table gives an empty result; other columns are not read.
@@ -257,19 +268,18 @@ def find_notices(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     pairs = template_pairs(docs.sparkSession)
-    model, names, least = train(docs, pairs)
-    chance = vector_to_array("probability")
-    families = F.slice("chance", 2, len(names) - 1)
-    likely = (model.transform(with_ngrams(passages(docs, telling_words(pairs) + LICENCE_WORDS))).withColumn("chance", chance)
-              .filter(1 - F.element_at("chance", 1) >= least)
-              .withColumn("best", F.array_max(families))
-              .withColumn("family", F.element_at(F.lit(names[1:]), F.array_position(families, F.col("best")).cast("int"))))
+    model, names, level = train(docs, pairs)
+    every = [p for family in pairs.values() for p in family]
+    read = with_ngrams(passages(docs, telling_words(pairs) + LICENCE_WORDS, every))
+    likely = with_family(model.transform(read), names).filter(F.col("any") >= LEAST_PROBABILITY)
     shared = F.coalesce(*[F.when(F.col("family") == family, overlap(F.col("ngrams"), p)) for family, p in pairs.items()])
-    confirmed = F.col("overlap") >= LEAST_OVERLAP
-    found = (likely.withColumn("overlap", shared).filter(confirmed | may_hold_notice(F.col("text"), LICENCE_WORDS))
-             .withColumn("family", F.when(confirmed, F.col("family")).otherwise(UNKNOWN))
-             .select("doc_id", "row", "paragraph", "n_lines", "family", F.col("best").alias("probability"), "overlap", "text"))
-    return without_overlaps(found).drop("row", "n_lines")
+    bits = {family: sum(1 << i for i, mark in enumerate(MARKS) if mark in own) for family, own in FAMILY_MARKS.items()}
+    decided = F.coalesce(*[F.when(F.col("family") == family, F.col("marks") == own) for family, own in bits.items()])
+    confirmed = (F.col("overlap") >= LEAST_OVERLAP) & (F.col("sure") >= level) & decided
+    return (likely.withColumn("overlap", shared).withColumn("marks", marks(F.col("text")))
+            .filter(confirmed | may_hold_notice(F.col("text"), LICENCE_WORDS))
+            .select("doc_id", "paragraph", F.when(confirmed, F.col("family")).otherwise(UNKNOWN).alias("family"),
+                    F.col("best").alias("probability"), "overlap", "text"))
 
 
 def scan_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

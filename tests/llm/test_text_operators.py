@@ -179,6 +179,26 @@ def test_notices_of_other_licences_are_unknown(spark, docs):
     assert {(r["doc_id"], r["family"]) for r in found} == {(100 + i, "unknown") for i in range(len(others))}
 
 
+def test_no_notice_gets_the_name_of_a_more_permissive_licence(spark, docs):
+    notices = {
+        "This program is licensed under the GNU Affero General Public License, version 3.": {"agpl"},
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation.": {"agpl"},
+        "This text is licensed under the GNU Free Documentation License, version 1.3.": {"gfdl", "unknown"},
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": {"cc-by-nd"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.":
+            {"cc-by-nc-sa"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"cc-by-sa"},
+        "Licensed under the Apache License, Version 1.1.": {"unknown"},
+        "Licensed under the MIT License or the Apache License, Version 2.0.": {"unknown"},
+    }
+    rows = [(100 + i, f"{PROSE[0]}\n{notice}\n{PROSE[1]}") for i, notice in enumerate(notices)]
+    found = licenses.find_notices(docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string")))
+    families = {r["doc_id"]: r["family"] for r in found.collect()}
+    assert families.keys() == {i for i, _ in rows}
+    assert [families[100 + i] in right for i, right in enumerate(notices.values())] == [True] * len(notices), families
+
+
 def test_no_damaged_notice_is_left_out_before_the_classifier(spark):
     pairs = licenses.template_pairs(spark)
     words = licenses.telling_words(pairs)
