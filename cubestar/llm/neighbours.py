@@ -4,28 +4,32 @@ Vectors are scaled to length 1, where the nearest by Euclidean distance are the
 cosine. Each hash table cuts several random projections into steps; the steps a vector
 falls into name its bucket. A query also visits the buckets next to its own, in order of
 the estimated chance that a neighbour fell there, until that chance adds up to a target.
-The candidates of all tables are merged and ranked by their exact cosine.
+Rows meet only in a shared bucket; the best of each bucket are merged and ranked by their
+exact cosine. A query whose buckets hold too few rows is compared with all of them.
 
-The index is dealt into shards of bounded size by a hash of the id, each with all
-buckets, so a bucket that holds a third of all vectors is spread like any other.
+A bucket with many vectors or many queries is split into cells of bounded size, so one that
+holds a third of all rows is spread like any other.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from cubestar.session import stored
 from cubestar.sources.tables import read_table
 
-TABLES, PROJECTIONS, STEP = 4, 6, 1.5
+# More projections make smaller buckets, of which a query has to visit more.
+TABLES, PROJECTIONS, STEP = 4, 4, 2.5
 NEIGHBOUR_DISTANCE = 1.1  # between unit vectors; nearer ones are found more often
-CHANCE_PER_TABLE = 0.45  # of visiting a neighbour's bucket: all four tables miss one in 11
-SHARD_ROWS, BLOCK_QUERIES = 8192, 2048
+CHANCE_PER_TABLE = 0.5  # of visiting a neighbour's bucket, at least: all four tables miss one in 16
+CELL_ROWS, CELL_QUERIES = 8192, 1024
 
 
 @lru_cache(maxsize=4)
@@ -60,38 +64,78 @@ def probes(place: np.ndarray) -> list[np.ndarray]:
     return [bucket_number(s + moves()[o[:n]]) for s, o, n in zip(step, order, count)]
 
 
-def candidates(index: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Whether each (query, index row) pair meets in a visited bucket of any table."""
-    found = np.zeros((len(queries), len(index)), bool)
-    directions, offsets = projections(index.shape[1])
-    for direction, offset in zip(directions, offsets):
-        names, bucket = np.unique(bucket_number(np.floor((index @ direction + offset) / STEP).astype(np.int64)),
-                                  return_inverse=True)
-        for row, visited in zip(found, probes((queries @ direction + offset) / STEP)):
-            row |= np.isin(names, visited)[bucket]
-    return found
-
-
-def nearest_in_shard(index_ids: np.ndarray, index: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                     k: int) -> list[tuple[int, int, float]]:
-    """(query_id, vec_id, score) of the k best candidates of every query in one shard.
-
-    A query that meets fewer than k candidates is compared with the whole shard.
-    """
-    unit, unit_queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (index, queries))
-    found = candidates(unit, unit_queries)
-    out = []
-    for query_id, query, unit_query, own in zip(query_ids, queries, unit_queries, found):
-        others = index_ids != query_id
-        own &= others
-        at = np.flatnonzero(own if own.sum() >= k else others)
-        if len(at) > k:  # a margin for rounding, then exact scores decide
-            rough = unit[at] @ unit_query
-            at = at[rough >= np.partition(rough, -k)[-k] - 1e-9]
-        score = (index[at] * query).sum(axis=1) / np.sqrt((index[at] ** 2).sum(axis=1) * (query ** 2).sum())
-        best = np.lexsort((index_ids[at], -score))[:k]
-        out += [(int(query_id), int(index_ids[at[i]]), float(score[i])) for i in best]
-    return out
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one size as rows."""
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(whole), -1)
+
+
+def buckets_of(vectors: np.ndarray, probing: bool) -> list[np.ndarray]:
+    """The buckets of all tables that hold each vector, or that it visits as a query."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    tables = []
+    for number, (direction, offset) in enumerate(zip(*projections(vectors.shape[1]))):
+        place = (unit @ direction + offset) / STEP
+        own = probes(place) if probing else bucket_number(np.floor(place).astype(np.int64))[:, None]
+        tables.append([buckets * TABLES + number for buckets in own])
+    return [np.concatenate(own) for own in zip(*tables)]
+
+
+def with_buckets(rows: DataFrame, probing: bool) -> DataFrame:
+    """``rows`` with the array ``buckets``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            found: list = [None] * len(sizes)
+            for size in np.unique(sizes):
+                at = np.flatnonzero(sizes == size)
+                for i, own in zip(at, buckets_of(matrix(batch["embedding"].take(pa.array(at))), probing)):
+                    found[i] = own
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))],
+                                             [*batch.schema.names, "buckets"])
+
+    return rows.mapInArrow(run, ", ".join(f"{n} {t}" for n, t in [*rows.dtypes, ("buckets", "array<bigint>")]))
+
+
+def nearest_in_cell(rows: pa.Table, asking: pa.Table, k: int) -> pa.Table:
+    """(query_id, vec_id, row, score) of the k rows nearest to every query, itself left out."""
+    found: list[tuple[int, int, int, float]] = []
+    if len(rows) and len(asking):
+        ids, numbers = rows["vec_id"].to_numpy(), rows["row"].to_numpy()
+        index, queries = matrix(rows["embedding"]), matrix(asking["embedding"])
+        unit, unit_queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (index, queries))
+        for query_id, query, rough in zip(asking["vec_id"].to_numpy(), queries, unit_queries @ unit.T):
+            at = np.flatnonzero(ids != query_id)
+            if len(at) > k:  # a margin for rounding, then exact scores decide
+                at = at[rough[at] >= np.partition(rough[at], -k)[-k] - 1e-9]
+            score = (index[at] * query).sum(axis=1) / np.sqrt((index[at] ** 2).sum(axis=1) * (query ** 2).sum())
+            best = np.lexsort((numbers[at], ids[at], -score))[:k]
+            found += [(int(query_id), int(ids[at[i]]), int(numbers[at[i]]), float(score[i])) for i in best]
+    columns = list(zip(*found)) or [[], [], [], []]
+    types = {"query_id": pa.int64(), "vec_id": pa.int64(), "row": pa.int64(), "score": pa.float64()}
+    return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(types.items(), columns)})
+
+
+def best_of_buckets(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the k nearest rows that share one of ``buckets`` with each query."""
+    key = ["size", "bucket"]
+    dealt, asked = (rows.withColumn("bucket", F.explode("buckets")).drop("buckets") for rows in (index, queries))
+    count = lambda rows, name, most: rows.groupBy(key).agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+    cells = count(dealt, "parts", CELL_ROWS).join(count(asked, "blocks", CELL_QUERIES), key)
+    one_of = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
+    each_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = dealt.join(cells, key).withColumn("part", one_of("parts")).withColumn("block", each_of("blocks"))
+    asked = asked.join(cells, key).withColumn("block", one_of("blocks")).withColumn("part", each_of("parts"))
+    cell = [*key, "part", "block"]
+    met = (dealt.select(*cell, "row", "vec_id", "embedding").groupBy(cell)
+           .cogroup(asked.select(*cell, "vec_id", "embedding").groupBy(cell))
+           .applyInArrow(lambda rows, asking: nearest_in_cell(rows, asking, k),
+                         "query_id long, vec_id long, row long, score double"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", "row")
+    return (met.groupBy("query_id", "vec_id", "row").agg(F.max("score").alias("score"))  # several tables may find a row
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -108,34 +152,21 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ties go to the smaller vec_id, and a row is never its own neighbour. Vectors that are
     null, empty, zero or hold a null or non-finite number take no part. Vectors of
     different sizes are not compared. A query gets all candidates if there are fewer than
-    k; repeated rows count as rows of the same id. Other columns are not read.
+    k; repeated rows count as rows of the same id, and the first of them asks. Other columns
+    are not read.
     """
-    index = usable(vectors).withColumn("size", F.size("embedding"))
-    queries = index.filter(is_query)
-    shards = math.ceil(max(index.count(), 1) / SHARD_ROWS)
-    query_blocks = math.ceil(max(queries.count(), 1) / BLOCK_QUERIES)
-    cells = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = (index.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-             .withColumn("query_block", cells(query_blocks)))
-    asked = (queries.dropDuplicates(["vec_id"]).withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
-             .withColumn("shard", cells(shards)))
-
-    def run(rows: pa.Table, asking: pa.Table) -> pa.Table:
-        def matrix(table: pa.Table) -> np.ndarray:
-            flat = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            return flat.reshape(len(table), -1)
-
-        found = nearest_in_shard(rows["vec_id"].to_numpy(), matrix(rows), asking["vec_id"].to_numpy(),
-                                 matrix(asking), k) if len(rows) and len(asking) else []
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
-
-    key = ["size", "shard", "query_block"]
-    merged = dealt.groupBy(key).cogroup(asked.groupBy(key)).applyInArrow(run, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    rows = usable(vectors).withColumn("size", F.size("embedding")).withColumn("row", F.monotonically_increasing_id())
+    index = stored(with_buckets(rows, probing=False), "neighbours-index")
+    asking = index.filter(is_query).groupBy("vec_id").agg(F.min(F.struct("row", "size", "embedding")).alias("own"))
+    queries = stored(with_buckets(asking.select("vec_id", "own.*"), probing=True), "neighbours-queries")
+    found = stored(best_of_buckets(index, queries, k), "neighbours-found")
+    short = queries.join(found.filter(F.col("rank") == k), F.col("query_id") == queries["vec_id"], "left_anti")
+    if short.isEmpty():
+        return found
+    everywhere = F.array(F.lit(0).cast("long"))
+    rest = best_of_buckets(index.withColumn("buckets", everywhere), short.withColumn("buckets", everywhere), k)
+    enough = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
+    return enough.unionByName(rest)
 
 
 def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

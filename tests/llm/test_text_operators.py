@@ -148,6 +148,20 @@ def test_url_lists_follow_the_fetch_time(spark):
     assert lists == {1: [], 2: ["ads", "spam"], 3: ["ads"], 4: [], 5: [], 6: []}
 
 
+@pytest.mark.parametrize("spread", [0.5, 8.0])
+def test_nearly_all_true_neighbours_are_found(spark, spread):
+    """Among thousands of vectors, in clear groups or with hardly any structure."""
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(60, 64))[rng.integers(0, 60, 4000)] + spread * rng.normal(size=(4000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.search(table, F.col("vec_id") % 20 == 0).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit[::20] @ unit.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -2
+    true = {(20 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:5]}
+    assert len(found) == 1000 and len(found & true) >= 930
+
+
 def test_licence_notices_are_found(spark, docs):
     notice = spark.createDataFrame([(100, f"{PROSE[0]}\nReleased under the MIT License.\n{PROSE[1]}")], "doc_id long, text string")
     found = licenses.find_notices(docs.select("doc_id", "text").union(notice)).collect()
