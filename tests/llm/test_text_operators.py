@@ -148,6 +148,13 @@ def test_url_lists_follow_the_fetch_time(spark):
     assert lists == {1: [], 2: ["ads", "spam"], 3: ["ads"], 4: [], 5: [], 6: []}
 
 
+def test_no_neighbours_in_an_empty_table_or_for_a_lone_vector(spark):
+    rows = [(1, [1.0, 2.0]), (2, None), (3, [0.0, 0.0]), (4, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert neighbours.search(table.limit(0), F.lit(True)).count() == 0
+    assert neighbours.search(table, F.lit(True)).count() == 0
+
+
 @pytest.mark.parametrize("spread", [0.5, 8.0])
 def test_nearly_all_true_neighbours_are_found(spark, spread):
     """Among thousands of vectors, in clear groups or with hardly any structure."""
