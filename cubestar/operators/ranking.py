@@ -91,3 +91,21 @@ def sequence_within_groups(df: DataFrame, group: str, order: list[str], carry: C
     prev = F.when(F.col("_local") == 1, F.col("_carry_before")).otherwise(F.col("_prev_local"))
     return out.select(*df.columns, seq.alias(number), prev.alias(previous),
                       (seq == F.col("_total")).alias(last))
+
+
+def running_total(df: DataFrame, group: list[str], order: str, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the rows of the group up to and including each row.
+
+    ``order`` must break all ties within a group. Rows are range-partitioned on group and order
+    together, so that a large group spans many tasks; a small summary per piece carries the sums on.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartitionByRange(n, *group, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = rows.groupBy("_part", *group).agg(F.sum(amount).alias("_sum")).select(
+        "_part", *group, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    upto = Window.partitionBy("_part", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumn("_upto", F.sum(amount).over(upto)).join(pieces, ["_part", *group])
+    return summed.select(*df.columns, (F.col("_before") + F.col("_upto")).alias(name))
