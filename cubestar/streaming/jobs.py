@@ -15,9 +15,12 @@ from cubestar.streaming.dimension_stream import start_dimension_stream
 from cubestar.streaming.fact_stream import start_fact_stream
 
 
-def _table(base_dir: str, name: str) -> dict:
-    """The folder of the given tables as a stream source, limited to one table's file."""
-    return {"source": base_dir.rstrip("/"), "pattern": f"{name}.parquet"}
+def _table(base_dir: str, name: str) -> str:
+    """One of the given tables as a stream source, whether it is a single file or a folder of files.
+
+    Written as a pattern that only this table matches: a stream takes a plain path for a folder.
+    """
+    return f"{base_dir.rstrip('/')}/{{{name}}}.parquet"
 
 
 def stream_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,9 +28,8 @@ def stream_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Sources(spark, base_dir)
     store = seeded_store(spark, s, "stream_star")
     members = delivery_of(s).all_members()
-    src = _table(base_dir, FACT_LINES)
-    q = start_fact_stream(spark, src["source"], s.fact_lines.schema, store, members,
-                          f"{store.root}/_checkpoint_facts", pattern=src["pattern"])
+    q = start_fact_stream(spark, _table(base_dir, FACT_LINES), s.fact_lines.schema, store, members,
+                          f"{store.root}/_checkpoint_facts")
     q.awaitTermination()
     return store.read_fact()
 
@@ -36,9 +38,8 @@ def stream_dimension_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert dimension members from arriving metadata files, batch by batch."""
     s = Sources(spark, base_dir)
     store = seeded_store(spark, s, "stream_star")
-    src = _table(base_dir, META_FILES)
-    q = start_dimension_stream(spark, src["source"], s.meta_files.schema, store,
-                               f"{store.root}/_checkpoint_dims", pattern=src["pattern"])
+    q = start_dimension_stream(spark, _table(base_dir, META_FILES), s.meta_files.schema, store,
+                               f"{store.root}/_checkpoint_dims")
     q.awaitTermination()
     return dimensions_result({t: store.read_dim(t).select(*DIM_COLUMNS) for t in DIM_TABLES})
 
@@ -47,9 +48,8 @@ def stream_delivery_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running counts of delivered lines, files and suppressed lines per arrival day."""
     s = Sources(spark, base_dir)
     root = run_folder(spark, "delivery_monitor")
-    src = _table(base_dir, FACT_LINES)
-    q = monitors.start_delivery_monitor(spark, src["source"], s.fact_lines.schema,
-                                        f"{root}/state", f"{root}/_checkpoint", src["pattern"])
+    q = monitors.start_delivery_monitor(spark, _table(base_dir, FACT_LINES), s.fact_lines.schema,
+                                        f"{root}/state", f"{root}/_checkpoint")
     q.awaitTermination()
     return monitors.delivery_report(monitors.latest_version(spark, f"{root}/state"))
 
@@ -59,10 +59,9 @@ def stream_event_time_counts(spark: SparkSession, base_dir: str,
     """Lines per extraction day, late lines counted apart and set aside in a side table."""
     s = Sources(spark, base_dir)
     root = run_folder(spark, "event_time_counts")
-    src = _table(base_dir, FACT_LINES)
-    q1, q2 = monitors.start_event_time_counts(spark, src["source"], s.fact_lines.schema,
+    q1, q2 = monitors.start_event_time_counts(spark, _table(base_dir, FACT_LINES), s.fact_lines.schema,
                                               f"{root}/counts", f"{root}/late_lines", f"{root}/_checkpoint",
-                                              allowed_lateness, src["pattern"])
+                                              allowed_lateness)
     q1.awaitTermination()
     q2.awaitTermination()
     return monitors.latest_version(spark, f"{root}/counts")

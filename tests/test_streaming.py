@@ -111,6 +111,22 @@ def test_monitors_count_every_line_once(spark, small):
     assert sum(r.late_lines for r in counts) == late
 
 
+@pytest.fixture(scope="module")
+def tables_in_folders(spark, small):
+    """The given tables, each stored as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    for path in glob.glob(f"{small}/*.parquet"):
+        if os.path.basename(path).startswith(("fact_", "dim_", "meta_")):
+            spark.read.parquet(path).repartition(3).write.parquet(f"{folder}/{os.path.basename(path)}")
+    return folder
+
+
+@pytest.mark.parametrize("job", [jobs.stream_delivery_monitor, jobs.stream_fact_upsert, jobs.stream_dimension_upsert])
+def test_streams_read_tables_stored_as_folders(spark, small, tables_in_folders, job):
+    got, want = (job(spark, d) for d in (tables_in_folders, small))
+    assert rows_of_spark(got.drop("ingested_at")) == rows_of_spark(want.drop("ingested_at"))
+
+
 def test_fact_stream_on_odd_tables_equals_batch(spark):
     odd = data_dir("odd")
     got = rows_of_spark(jobs.stream_fact_upsert(spark, odd).drop("ingested_at"))
