@@ -121,7 +121,8 @@ def tables_in_folders(spark, small):
     return folder
 
 
-@pytest.mark.parametrize("job", [jobs.stream_delivery_monitor, jobs.stream_fact_upsert, jobs.stream_dimension_upsert])
+@pytest.mark.parametrize("job", [jobs.stream_delivery_monitor, jobs.stream_event_time_counts,
+                                 jobs.stream_fact_upsert, jobs.stream_dimension_upsert])
 def test_streams_read_tables_stored_as_folders(spark, small, tables_in_folders, job):
     got, want = (job(spark, d) for d in (tables_in_folders, small))
     assert rows_of_spark(got.drop("ingested_at")) == rows_of_spark(want.drop("ingested_at"))
