@@ -51,7 +51,7 @@ def delivery_withdrawal(spark: SparkSession, base_dir: str, file_name: str | Non
     with the figures that they have without it."""
     s = Sources(spark, base_dir)
     store, delivery = seeded_store(spark, s), delivery_of(s)
-    upsert_facts(store, delivery.batch(), run_timestamp(None), store.new_run_id())
+    upsert_facts(store, delivery.batch(), run_timestamp(None), store.new_run_id(), delivery.periods())
     name = file_name if file_name is not None else last_valid_file(delivery)
     if name is None:
         return s.fact_store.limit(0).select("fact_id", F.lit("").alias("outcome"), *MEASURE_COLUMNS)
