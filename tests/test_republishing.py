@@ -110,6 +110,16 @@ def test_summary_follows_corrections_late_files_and_lost_figures(spark, s):
     assert totals() == {"2016JJ00": (1, 0, None, 3), "2017JJ00": (1, 1, 7, 2)}
 
 
+def test_files_loaded_together_leave_the_totals_after_each(spark, s):
+    store = load.StarStore(spark, load.run_folder(spark, "summary_test"), {load.FACT: s.fact_store.limit(0), **s.dims()})
+    figures = {"a": (3, "5"), "b": (1, "9"), "c": (4, "."), "d": (5, "6"), "e": (6, "6")}  # b arrived before a, e repeats d
+    lines = [line(name, day_, 2, ("1", "1", "1", trips, "1", "1")) for name, (day_, trips) in figures.items()]
+    summaries.load_with_summary(store, load.stored_lines(spark.createDataFrame(lines, LINES)))
+    steps = store.read_side(summaries.STEPS, "file_name string, " + summaries.SUMMARY_SCHEMA).collect()
+    assert {r.file_name: (r.cells, r.trips and int(r.trips)) for r in steps} == {"a": (1, 5), "c": (1, None), "d": (1, 6)}
+    assert [(r.cells, int(r.trips)) for r in summaries.read_summary(store).collect()] == [(1, 6)]
+
+
 def test_summary_equals_one_made_afresh(spark, s):
     store = load.seeded_store(spark, s)
     load.upsert_facts(store, load.delivery_of(s).batch(), run_timestamp(None), store.new_run_id())
