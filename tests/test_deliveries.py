@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cubestar.functions import sql
 from cubestar.plans import deliveries as d
+from cubestar.spec import RAW_COLUMNS
 from conftest import assert_same, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -122,3 +123,15 @@ def test_corrections_per_file(spark):
     assert set(got) == {"f2"}
     assert (got["f2"].corrected_cells, got["f2"].corrected_old_period_cells, got["f2"].periods) == \
         (1, 1, ["2019JJ00"])
+
+
+def test_repeated_cells_are_counted_in_one_shuffle(spark):
+    keys = ("4100030", "C00000001", "M005", "ML00095", "CT00", "2016JJ00")
+    # Made-up lines: the same cell in three files, with two different figures (-0 is 0).
+    lines = spark.createDataFrame(
+        [(i, name, 2, dt.datetime(2023, 1, i), *keys, figure, *["."] * 5) for i, (name, figure) in
+         enumerate([("a", "0"), ("b", "-0"), ("c", "1"), ("c", "1")], 1)],
+        "line_id long, file_name string, line_no long, received_at timestamp, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    found = d.repeated_cells(lines)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.lines, r.files, r.versions, r.latest_line_id) for r in found.collect()] == [(4, 3, 2, 4)]
