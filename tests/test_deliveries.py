@@ -135,3 +135,15 @@ def test_repeated_cells_are_counted_in_one_shuffle(spark):
     found = d.repeated_cells(lines)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(r.lines, r.files, r.versions, r.latest_line_id) for r in found.collect()] == [(4, 3, 2, 4)]
+
+
+def test_audit_sample_ranks_only_few_lines(spark, base_dir, monkeypatch):
+    ranked = []
+    top_k = d.top_k_per_group
+    monkeypatch.setattr(d, "top_k_per_group", lambda df, *a: ranked.append(df) or top_k(df, *a))
+    lines = spark.read.parquet(f"{base_dir}/fact_lines.parquet")
+    got = d.audit_sample(lines).select("line_id").collect()
+    whole = top_k(lines.withColumn("_draw", F.xxhash64("line_id", F.lit(17))), ["file_name"],
+                  [F.col("_draw"), F.col("line_id")], 20).select("line_id").collect()
+    assert sorted(got) == sorted(whole)
+    assert ranked[0].count() < lines.count() / 10
