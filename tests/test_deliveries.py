@@ -137,6 +137,11 @@ def test_repeated_cells_are_counted_in_one_shuffle(spark):
     assert [(r.lines, r.files, r.versions, r.latest_line_id) for r in found.collect()] == [(4, 3, 2, 4)]
 
 
+def test_lines_of_a_cell_are_combined_only_after_the_shuffle(spark, base_dir):
+    plan = d.latest_cell_values(spark, base_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_audit_sample_ranks_only_few_lines(spark, base_dir, monkeypatch):
     ranked = []
     top_k = d.top_k_per_group
