@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubestar.functions.text import NUMBER_PATTERN, SUPPRESSED, exact_decimal, trim_ws
 from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw
-from cubestar.operators.upsert import latest_per_key
+from cubestar.operators.upsert import by_cell, latest_per_key
 from cubestar.plans.dimensions import data_properties, topic_paths
 from cubestar.plans.load import delivery_of
 from cubestar.sources.tables import Sources
@@ -43,7 +43,7 @@ def observations(lines: DataFrame, topics: DataFrame) -> DataFrame:
     """
     texts = lines.select(fact_id_of_raw().alias("fact_id"), *DELIVERY_ORDER,
                          *[trim_ws(c).alias(c) for c in RAW_MEASURE_COLUMNS])
-    last = latest_per_key(texts, "fact_id", list(DELIVERY_ORDER), list(RAW_MEASURE_COLUMNS))
+    last = latest_per_key(by_cell(texts), "fact_id", list(DELIVERY_ORDER), list(RAW_MEASURE_COLUMNS))
     cells = last.unpivot(["fact_id"], list(RAW_MEASURE_COLUMNS), "topic_key", "text")
     text = F.col("text")
     bare = F.regexp_replace(text, PROVISIONAL, "")
