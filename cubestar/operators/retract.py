@@ -36,5 +36,9 @@ def fall_back(lost: DataFrame, versions: DataFrame, opening: DataFrame, written_
 
 def with_fallback(fact: DataFrame, lost: DataFrame, restored: DataFrame) -> DataFrame:
     """``fact`` with its ``lost`` rows exchanged for the ``restored`` ones that still exist."""
-    kept = fact.join(lost.select("fact_id"), "fact_id", "left_anti")
-    return kept.unionByName(restored.where(F.col("outcome") != REMOVED).select(*fact.columns))
+    return with_restored(fact.join(lost.select("fact_id"), "fact_id", "left_anti"), restored)
+
+
+def with_restored(kept: DataFrame, restored: DataFrame) -> DataFrame:
+    """The facts that were not lost, and the ``restored`` ones that still exist."""
+    return kept.unionByName(restored.where(F.col("outcome") != REMOVED).select(*kept.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubestar.operators.clean import SOURCE, run_timestamp, stored_lines
-from cubestar.operators.retract import fall_back, with_fallback
+from cubestar.operators.retract import fall_back, with_restored
 from cubestar.plans.load import WITHDRAWN, Delivery, delivery_of, seeded_store, upsert_facts
 from cubestar.session import stored
 from cubestar.sinks.star_store import StarStore
@@ -38,7 +38,9 @@ def withdraw_file(store: StarStore, delivery: Delivery, file_name: str, run_ts:
     periods = sorted(r[0] for r in lost.select("period_key").distinct().collect())
     changes = []
     if periods:
-        after = with_fallback(store.read_fact(periods, source=True), lost, restored)
+        # Every fact names its file, so the lost ones are left out without a join.
+        kept = store.read_fact(periods, source=True).where(~F.col(f"{SOURCE}.file_name").eqNullSafe(F.lit(file_name)))
+        after = with_restored(kept, restored)
         changes += store.stage_fact(after, periods, run_id)
     arrived = delivery.fact_lines.where(F.col("file_name") == file_name).groupBy("file_name").agg(
         F.max("received_at").alias("received_at"))

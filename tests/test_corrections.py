@@ -165,3 +165,15 @@ def test_member_lengths(spark, base_dir):
         assert rows_of_spark(quality.member_lengths(table)) == rows_of_duck(con, quality.MEMBER_STORAGE_CHECK_SQL)
     with pytest.raises(load.LoadRejected, match="too long"):
         load.check_before_load(Sources(spark, base_dir).meta_files, made_up.where("title is not null"))
+
+
+def test_a_withdrawal_leaves_facts_of_other_files_in_place(spark, s, monkeypatch):
+    store, delivery = setting(spark, s, [line("a", 2, 2, "2"), line("b", 3, 2, "3", "2017JJ00")])
+    load.upsert_facts(store, delivery.batch(), day(5), store.new_run_id())
+    kept = []
+    with_restored = corrections.with_restored
+    monkeypatch.setattr(corrections, "with_restored", lambda facts, restored: kept.append(facts) or with_restored(facts, restored))
+    corrections.withdraw_file(store, delivery, "b", day(6))
+    # The facts that stay are picked out without a join.
+    assert "Join" not in kept[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert trips(store.read_fact()) == {"2016JJ00": 2}
