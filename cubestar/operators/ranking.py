@@ -53,6 +53,9 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     return out.withColumn(name, pos).drop("_part", "_seq", "_first", "_offset")
 
 
+SORTED_ROWS = 500_000  # about as many rows are sorted by one task
+
+
 def sequence_within_groups(df: DataFrame, group: str, order: list[str], carry: Column,
                            number: str = "seq_no", previous: str = "previous", last: str = "is_last",
                            partitions: int | None = None) -> DataFrame:
@@ -61,20 +64,25 @@ def sequence_within_groups(df: DataFrame, group: str, order: list[str], carry: C
 
     A window partitioned by the group would sort a group that holds a large share
     of all rows in one task. Here the rows are range-partitioned on the group and
-    the order together, so such a group is split over many partitions. A small
-    summary per (partition, group) gives each piece its offset and the carry value
-    of the row just before it; the rest is local to each piece.
+    the order together, so such a group is split over many partitions. Only the first and
+    the last group of a partition can go on in another one: a summary of these few pieces gives
+    each its offset and the carry value of the row just before it; the rest is local. There are as many partitions
+    as keep the rows of each few enough to be sorted in memory.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (df.withColumn("_carry", carry)
-              .repartitionByRange(n, group, *order)
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // SORTED_ROWS + 1)
+    # The carry is added after the sort, which need not move it then.
+    rows = (df.repartitionByRange(n, group, *order)
               .sortWithinPartitions(group, *order)
+              .withColumn("_carry", carry)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    pieces = rows.groupBy("_part", group).agg(
+    ends = rows.groupBy("_part").agg(F.min_by(F.struct(group), "_seq").alias("_first"), F.max_by(F.struct(group), "_seq").alias("_last"))
+    ends = ends.select(F.col("_part").alias("_p"), "_first", "_last")
+    at_end = (F.col("_part") == F.col("_p")) & (F.struct(group).eqNullSafe(F.col("_first")) | F.struct(group).eqNullSafe(F.col("_last")))
+    pieces = rows.join(F.broadcast(ends), at_end, "left_semi").groupBy("_part", group).agg(
         F.count(F.lit(1)).alias("_n"), F.max_by("_carry", "_seq").alias("_last_carry"))
     by_group = Window.partitionBy(group).orderBy("_part")
     before = by_group.rowsBetween(Window.unboundedPreceding, -1)
@@ -85,12 +93,12 @@ def sequence_within_groups(df: DataFrame, group: str, order: list[str], carry: C
         F.sum("_n").over(Window.partitionBy(group)).alias("_total"))
     local = Window.partitionBy("_part", group).orderBy("_seq")
     rows = rows.withColumn("_local", F.row_number().over(local)).withColumn(
-        "_prev_local", F.lag("_carry").over(local))
-    out = rows.join(pieces, ["_part", group])
-    seq = (F.col("_offset") + F.col("_local")).cast("int")
+        "_prev_local", F.lag("_carry").over(local)).withColumn("_ends", F.lead("_seq").over(local).isNull())
+    out = rows.join(F.broadcast(pieces), ["_part", group], "left")
+    seq = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int")
     prev = F.when(F.col("_local") == 1, F.col("_carry_before")).otherwise(F.col("_prev_local"))
     return out.select(*df.columns, seq.alias(number), prev.alias(previous),
-                      (seq == F.col("_total")).alias(last))
+                      F.coalesce(seq == F.col("_total"), F.col("_ends")).alias(last))
 
 
 def running_total(df: DataFrame, group: list[str], order: str, amount: str, name: str) -> DataFrame:

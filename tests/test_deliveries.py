@@ -152,3 +152,12 @@ def test_audit_sample_ranks_only_few_lines(spark, base_dir, monkeypatch):
                   [F.col("_draw"), F.col("line_id")], 20).select("line_id").collect()
     assert sorted(got) == sorted(whole)
     assert ranked[0].count() < lines.count() / 10
+
+
+def test_only_cells_at_the_ends_of_a_partition_are_summarised(spark):
+    from cubestar.operators.ranking import sequence_within_groups
+    df = spark.range(3000).select((F.col("id") % 1000).alias("g"), (F.col("id") / 1000).cast("int").alias("o"), "id")
+    got = sequence_within_groups(df, "g", ["o"], F.col("id"), "n", "p", "last", partitions=7)
+    # Offsets are worked out for groups that may be split, not for all.
+    assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert all((r.n, r.p, r.last) == (r.o + 1, r.id - 1000 if r.o else None, r.o == 2) for r in got.collect())
