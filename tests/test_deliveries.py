@@ -161,3 +161,8 @@ def test_only_cells_at_the_ends_of_a_partition_are_summarised(spark):
     # Offsets are worked out for groups that may be split, not for all.
     assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
     assert all((r.n, r.p, r.last) == (r.o + 1, r.id - 1000 if r.o else None, r.o == 2) for r in got.collect())
+
+
+def test_corrections_need_no_second_look_at_the_lines(spark, base_dir):
+    plan = d.late_corrections_report(spark, base_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan  # versions bring their file and period along
