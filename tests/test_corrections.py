@@ -8,12 +8,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cubestar.operators.clean import run_timestamp
+from cubestar.functions.text import SHORT_NUMBER, parse_decimal
+from cubestar.operators.clean import measure_of_raw, overflows, run_timestamp, stored_measure
 from cubestar.plans import corrections, history, load, quality
 from cubestar.plans.dimensions import current_members
 from cubestar.plans.star_queries import wide_view
 from cubestar.sources.tables import Sources
-from cubestar.spec import DIM_TABLES, MEASURE_COLUMNS, RAW_COLUMNS
+from cubestar.spec import DIM_TABLES, MEASURE_COLUMNS, MEASURES, RAW_COLUMNS
 from conftest import TABLES, data_dir, rows_of_duck, rows_of_spark
 
 LINES = "line_id long, file_name string, line_no long, received_at timestamp, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
@@ -122,6 +123,23 @@ def test_measures_are_rounded_once(spark, s, text, rounded):
     assert (None if value is None else str(value)) == rounded
 
 
+@pytest.mark.parametrize("text", ["12\n", "12\u0085", "\u00a012", "\u0661\u0662", "9999999.995", "99999999.5", "-7.125", "1e3", ".", "", "1 2", None])
+def test_short_numbers_are_read_like_any_number(spark, text):
+    """Made-up texts on both sides of what counts as a short number."""
+    rows = spark.createDataFrame([line("a", 2, 2, text)], LINES)
+    m = MEASURES[0]
+    careful = stored_measure(m, parse_decimal(F.col(m.raw)))
+    got = rows.select(measure_of_raw(m).alias("got"), careful.alias("want"), overflows(m, F.col(m.raw)).alias("overflow")).first()
+    assert got.got == got.want and not got.overflow
+
+
+def test_ordinary_figures_are_not_parsed_with_care(spark):
+    """Exact parsing takes most of the time of a load, so it is left to the few texts that need it."""
+    rows = spark.createDataFrame([line("a", 2, 2, "1.5")], LINES)
+    plan = rows.select(measure_of_raw(MEASURES[0]))._jdf.queryExecution().analyzed().toString()
+    assert plan.index(SHORT_NUMBER) < plan.index("decimal(38,18)")
+
+
 def test_past_states(spark, s):
     delivery = load.delivery_of(s)
     arrived = sorted(r[0] for r in s.fact_lines.select("received_at").distinct().collect())
