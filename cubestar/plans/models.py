@@ -13,12 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubestar.functions.text import SUPPRESSED, trim_ws
-from cubestar.operators.clean import DELIVERY_ORDER, fact_id_of_raw
+from cubestar.functions.text import SHORT_NUMBER, SUPPRESSED, trim_ws
 from cubestar.operators.joins import keep_members
 from cubestar.plans.cube_analytics import TOTAL, value_cells
 from cubestar.plans.deliveries import latest_values
-from cubestar.plans.quality import all_members, file_verdicts, valid_lines
+from cubestar.plans.quality import all_members, count_valid, file_verdicts, valid_lines
 from cubestar.session import run_folder, stored
 from cubestar.sources.tables import Sources
 from cubestar.spec import RAW_MEASURE_COLUMNS
@@ -34,38 +33,29 @@ PEERS = ["travel_motive_key", "travel_mode_key", "margin_key", "period_key"]
 Z95 = 1.959964
 
 
-def _long(fact: DataFrame) -> DataFrame:
-    """One row per (cell, yearly measure): its value and the scaled daily figure, as doubles."""
-    return fact.select("fact_id", *SERIES, "period_key", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"),
-                 (F.col(FROM_DAILY[m][0]).cast("double") * F.lit(FROM_DAILY[m][1])).alias("from_daily"))
-        for m in YEARLY])).alias("m")).select("fact_id", *SERIES, "period_key", "m.*")
-
-
 def _stats(known: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    return known.groupBy(*keys, "measure").agg(
-        F.count(F.lit(1)).alias(f"{prefix}_n"), F.avg("value").alias(f"{prefix}_mean"),
-        F.stddev_samp("value").alias(f"{prefix}_sd"))
+    """Number, mean and spread of each yearly measure per group, in one pass over the cells."""
+    return known.groupBy(*keys).agg(*[f(m).alias(f"{m}_{prefix}_{name}") for m in YEARLY for name, f in (
+        ("n", F.count), ("mean", F.avg), ("sd", F.stddev_samp))])
 
 
-def suppressed_cells(lines: DataFrame) -> DataFrame:
-    """Cells whose last delivered line has all six measures marked as suppressed."""
+def all_suppressed() -> Column:
+    """Whether a delivered line has all six measures marked as suppressed."""
     flag = F.lit(True)
     for c in RAW_MEASURE_COLUMNS:
         flag = flag & F.coalesce(trim_ws(F.col(c)) == SUPPRESSED, F.lit(False))
-    last = F.max(F.struct(*[F.col(c) for c in DELIVERY_ORDER], flag.alias("s"))).s
-    return lines.groupBy(fact_id_of_raw().alias("fact_id")).agg(last.alias("suppressed"))
+    # A line that starts with a number, as most do, needs no further look.
+    return F.when(F.col(RAW_MEASURE_COLUMNS[0]).rlike(SHORT_NUMBER), F.lit(False)).otherwise(flag)
 
 
 def _bounds(known: DataFrame, margins: DataFrame) -> DataFrame:
-    """Per cell and measure: the known lower and upper 95% bounds (at most three rows per group)."""
+    """Per cell: the known lower and upper 95% bounds of each measure (at most three rows per group)."""
     role = F.when(F.col("title").startswith("Lower"), "lower").when(F.col("title").startswith("Upper"), "upper")
     roles = (margins.select(F.col("key").alias("margin_key"), role.alias("_role"))
                               .where(F.col("_role").isNotNull()))
     b = known.join(roles, "margin_key")
-    return b.groupBy(*CELL, "measure").agg(
-        F.max(F.when(F.col("_role") == "lower", F.col("value"))).alias("lower"),
-        F.max(F.when(F.col("_role") == "upper", F.col("value"))).alias("upper"))
+    return b.groupBy(*CELL).agg(*[F.max(F.when(F.col("_role") == bound, F.col(m))).alias(f"{m}_{bound}")
+                                  for m in YEARLY for bound in ("lower", "upper")])
 
 
 # Peer groups in the order they are tried: cells of the same motive, mode,
@@ -79,17 +69,25 @@ PEER_GROUPS = (
 )
 
 
-def evidence(fact: DataFrame, lines: DataFrame) -> DataFrame:
-    """Known yearly figures of the cube: the last delivered line of each cell, and the
-    stored figures of cells that were never delivered. One row per (cell, measure)."""
-    delivered = latest_values(lines).select("fact_id", *SERIES, "period_key", *YEARLY,
-                                            *[v[0] for v in FROM_DAILY.values()])
-    stored = fact.join(delivered.select("fact_id"), "fact_id", "left_anti").select(
-        "fact_id", *SERIES, "period_key", *YEARLY, *[v[0] for v in FROM_DAILY.values()])
-    return _long(delivered.unionByName(stored)).where(F.col("value").isNotNull())
-
+def evidence(fact: DataFrame, lines: DataFrame, count: int = 0) -> DataFrame:
+    """Yearly figures of the cube as far as they are known, one row per cell: those of its last
+    delivered line, with whether that line is ``suppressed``, and the stored figures of cells
+    that were never delivered (``suppressed`` is null).
 
-def impute(fact: DataFrame, lines: DataFrame, margins: DataFrame, min_support: int = 2) -> DataFrame:
+    They are stored, since several methods read them; so the lines are cleaned only once.
+    """
+    path = run_folder(fact.sparkSession, "imputation_evidence")
+    figures = ["fact_id", *SERIES, "period_key", *[F.col(m).cast("double").alias(m) for m in YEARLY]]
+    delivered = latest_values(lines.withColumn("suppressed", all_suppressed()), ("suppressed",), count).select(
+        *figures, "suppressed")
+    delivered.write.parquet(f"{path}/origin=delivered")
+    delivered = fact.sparkSession.read.schema(delivered.schema).parquet(f"{path}/origin=delivered")
+    others = fact.join(delivered.select("fact_id"), "fact_id", "left_anti")
+    others.select(*figures, F.lit(None).cast("boolean").alias("suppressed")).write.parquet(f"{path}/origin=stored")
+    return fact.sparkSession.read.schema(delivered.schema).parquet(f"{path}/origin=delivered", f"{path}/origin=stored")
+
+
+def impute(fact: DataFrame, lines: DataFrame, margins: DataFrame, min_support: int = 2, count: int = 0) -> DataFrame:
     """Predictions with an uncertainty for every missing yearly figure of the stored cells.
 
     Evidence is every known figure of the cube, stored or delivered. Methods,
@@ -98,28 +96,32 @@ def impute(fact: DataFrame, lines: DataFrame, margins: DataFrame, min_support: i
     ``bounds`` (a value cell: midpoint of its 95% bounds, standard error from
     their width), then the mean and spread of the most specific peer group
     with at least ``min_support`` figures (see ``PEER_GROUPS``). With none of
-    them the prediction is null.
+    them the prediction is null. ``count`` is the number of ``lines``, if known.
+
+    The three measures of a cell stay in one row until all is joined.
     """
-    missing = _long(fact).where(F.col("value").isNull())
-    path = run_folder(fact.sparkSession, "imputation_evidence")  # computed once, read by every method below
-    evidence(fact, lines).write.parquet(path)
-    known = fact.sparkSession.read.parquet(path)
+    incomplete = fact.where(F.greatest(*[F.col(m).isNull() for m in YEARLY])).drop("ingested_at")
+    known = evidence(fact, lines, count)
     values = (margins.where(F.col("title") == "Value").select(
         F.col("key").alias("margin_key"), F.lit(True).alias("_is_value")))
-    j = (missing.join(values, "margin_key", "left")
-                .join(known.select("fact_id", "measure", F.col("value").alias("_delivered")),
-                      ["fact_id", "measure"], "left")
-                .join(_bounds(known, margins), CELL + ["measure"], "left")
-                .join(suppressed_cells(lines), "fact_id", "left"))
+    delivered = known.where(F.col("suppressed").isNotNull()).select(
+        "fact_id", "suppressed", *[F.col(m).alias(f"{m}_delivered") for m in YEARLY])
+    wide = (incomplete.join(values, "margin_key", "left").join(delivered, "fact_id", "left")
+                      .join(_bounds(known, margins), CELL, "left"))
     for name, keys in PEER_GROUPS:
-        j = j.join(_stats(known, keys, name), keys + ["measure"], "left")
+        wide = wide.join(_stats(known, keys, name), keys, "left")
+    found = ["delivered", "lower", "upper", *[f"{name}_{x}" for name, _ in PEER_GROUPS for x in ("n", "mean", "sd")]]
+    j = wide.select("fact_id", "_is_value", "suppressed", F.inline(F.array(*[F.struct(
+        F.lit(m).alias("measure"), F.col(m).isNull().alias("_missing"),
+        (F.col(FROM_DAILY[m][0]).cast("double") * F.lit(FROM_DAILY[m][1])).alias("from_daily"),
+        *[F.col(f"{m}_{x}").alias(x) for x in found]) for m in YEARLY]))).where("_missing")
 
     def se(prefix: str) -> Column:
         n = F.col(f"{prefix}_n").cast("double")
         return F.col(f"{prefix}_sd") * F.sqrt((n + 1) / n)
 
     choices = [
-        ("delivered", F.col("_delivered").isNotNull(), F.col("_delivered"), F.lit(0.0), F.lit(1)),
+        ("delivered", F.col("delivered").isNotNull(), F.col("delivered"), F.lit(0.0), F.lit(1)),
         ("daily", F.col("from_daily").isNotNull(), F.col("from_daily"), F.when(F.col("measure") == "time_yearly", 0.005 * 365.0 / 60).otherwise(0.005 * 365.0), F.lit(1)),
         ("bounds", F.col("_is_value").isNotNull() & F.col("lower").isNotNull() & F.col("upper").isNotNull(),
          (F.col("lower") + F.col("upper")) / 2, (F.col("upper") - F.col("lower")) / (2 * Z95), F.lit(2)),
@@ -143,7 +145,7 @@ def suppressed_value_imputation(spark: SparkSession, base_dir: str) -> DataFrame
     s = Sources(spark, base_dir)
     # Figures of rejected files are no evidence.
     verdicts = stored(file_verdicts(s.fact_lines, all_members(s.meta_files, s.dims())), "file_verdicts")
-    return impute(s.fact_store, valid_lines(s.fact_lines, verdicts), s.dim("dim_margins"))
+    return impute(s.fact_store, valid_lines(s.fact_lines, verdicts), s.dim("dim_margins"), count=count_valid(verdicts))
 
 
 # ---------------------------------------------------------------------------

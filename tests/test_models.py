@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cubestar.operators.clean import fact_id_of_raw
 from cubestar.plans import models
 from cubestar.sources.tables import Sources
+from conftest import data_dir
 
 
 def test_imputation_beats_global_mean_on_held_out_cells(spark, base_dir):
@@ -67,3 +69,12 @@ def test_clustering_runs_on_given_tables(spark, base_dir):
     assert out.select("cluster").distinct().count() <= 4
     assert out.count() == out.select("population_key", "region_key").distinct().count()
     assert out.count() <= s.fact_store.select("population_key", "region_key").distinct().count()
+
+
+def test_evidence_has_one_row_per_cell(spark):
+    """The measures of a cell are kept together, also for cells that were never delivered."""
+    s = Sources(spark, data_dir("sf0.001"))
+    known = models.evidence(s.fact_store, s.fact_lines)
+    cells = s.fact_store.select("fact_id").union(s.fact_lines.select(fact_id_of_raw())).distinct()
+    assert known.count() == known.select("fact_id").distinct().count() <= cells.count()
+    assert s.fact_store.join(known, "fact_id", "left_anti").count() == 0
